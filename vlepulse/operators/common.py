@@ -19,9 +19,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     Beyond the bound the table is returned unmarked and the planner falls back
     to a shuffled join, with adaptive execution splitting skewed partitions.
     """
-    n = df.count()
+    kept = df.persist()
+    n = kept.count()
     if n <= max_rows:
-        return F.broadcast(df)
+        # The counted table is small, so it stays cached for the join that broadcasts it.
+        return F.broadcast(kept)
+    kept.unpersist()
     _LOG.warning("not broadcasting a %d-row table (bound %d); using a shuffled join", n, max_rows)
     return df
 
