@@ -22,6 +22,20 @@ def null_counts(df: DataFrame) -> DataFrame:
     return row.selectExpr(f"stack({len(df.columns)}, {stack}) as (column_name, nulls)")
 
 
+def null_profile(df: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Null counts per column and the columns null in every row, from one aggregate.
+
+    The counts are a statistics row (one number per column); an empty table has no empty columns.
+    """
+    stats = df.agg(F.count(F.lit(1)).alias("__rows"),
+                   *[F.count_if(F.col(c).isNull()).alias(c) for c in df.columns]).first()
+    rows = stats["__rows"]
+    counts = df.sparkSession.createDataFrame([(c, int(stats[c])) for c in df.columns],
+                                             "column_name STRING, nulls BIGINT")
+    empty = [c for c in df.columns if rows > 0 and stats[c] == rows]
+    return counts, empty
+
+
 def empty_columns(df: DataFrame) -> list[str]:
     """Columns that are null in every row; an empty table has none."""
     stats = df.agg(F.count(F.lit(1)).alias("__rows"), *[F.count(F.col(c)).alias(c) for c in df.columns]).first()

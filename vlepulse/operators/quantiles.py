@@ -38,7 +38,7 @@ def value_frequencies(long: DataFrame, keys: list[str], value: str) -> DataFrame
             .groupBy(*keys, _V).agg(F.count(F.lit(1)).alias("_cnt")))
 
 
-def ranked_values(freq: DataFrame, keys: list[str], buckets: int = 64, accuracy: int = 10000,
+def ranked_values(freq: DataFrame, keys: list[str], buckets: int = 16, accuracy: int = 1000,
                   max_groups: int = 100_000, extra: list[str] | None = None) -> DataFrame:
     """Give every distinct value its exact rank range [_start, _end) within its group, plus ``_n``.
 
@@ -67,7 +67,7 @@ def ranked_values(freq: DataFrame, keys: list[str], buckets: int = 64, accuracy:
                          end.alias("_end"))
 
 
-def exact_quantiles(long: DataFrame, keys: list[str], value: str, probs: list[float], buckets: int = 64,
+def exact_quantiles(long: DataFrame, keys: list[str], value: str, probs: list[float], buckets: int = 16,
                     max_groups: int = 100_000) -> DataFrame:
     """Per group: ``n`` (non-null values) and one column ``q_<p>`` per probability, exactly interpolated."""
     ranked = ranked_values(value_frequencies(long, keys, value), keys, buckets, max_groups=max_groups)
@@ -114,7 +114,7 @@ def quantile_column(p: float) -> str:
     return _pname(p)
 
 
-def box_stats(long: DataFrame, keys: list[str], value: str, exact: bool = True, buckets: int = 64,
+def box_stats(long: DataFrame, keys: list[str], value: str, exact: bool = True, buckets: int = 16,
               accuracy: int = 10000, max_groups: int = 100_000) -> DataFrame:
     """Box statistics per group: quartiles, whiskers at the furthest data points within 1.5 IQR, outliers.
 

@@ -99,8 +99,7 @@ def clean(master: DataFrame, null_row_columns: list[str] | None = None, quantile
     The deduplicated table feeds the caps fit, the box report and the capped
     output, so it is persisted (memory and disk; lost blocks are recomputed).
     """
-    nulls = cleaning.null_counts(master)
-    dropped = cleaning.empty_columns(master)
+    nulls, dropped = cleaning.null_profile(master)
     step = master.drop(*dropped)
     step = cleaning.drop_null_rows(step, null_row_columns or ["imd_band"])
     filled = cleaning.zero_fill(step)
@@ -168,7 +167,8 @@ class EnrolmentBuild:
 
 def build_all(tables: dict[str, DataFrame], exact: bool = True) -> EnrolmentBuild:
     """Master, cleaned, readable and encoded tables in one lazy chain."""
-    master = master_table(tables)
+    # The master table feeds the null profile, the empty-column fit and the cleaned table: build it once.
+    master = master_table(tables).persist(StorageLevel.MEMORY_AND_DISK)
     cleaned = clean(master, exact=exact)
     read = readable(cleaned.table)
     enc = encode(read, keep_target=True)

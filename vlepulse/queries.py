@@ -89,7 +89,7 @@ def raw_table_validation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def master_table(spark: SparkSession, root: str) -> DataFrame:
-    return build(spark, root).master
+    return E.master_table(tables(spark, root))
 
 
 def enrolment_join_losses(spark: SparkSession, root: str) -> DataFrame:
