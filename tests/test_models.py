@@ -121,3 +121,19 @@ def test_shapley_brute_force(spark, small_forest):
             assert table[(i, feats[j])]["phi"] == pytest.approx(phi, abs=1e-9)
         total = sum(table[(i, f)]["phi"] for f in feats) + table[(i, feats[0])]["base_value"]
         assert total == pytest.approx(table[(i, feats[0])]["prediction"], abs=1e-9)
+
+
+def test_waterfall_and_top_features(spark, small_forest):
+    from vlepulse.plans.outcome import local_waterfall, top_features
+
+    df, feats, model, path, x = small_forest
+    sample = df.where("k < 25")
+    values = explain_forest(node_table(spark, path), sample, ["k"], feats, model.getNumTrees)
+    steps = local_waterfall(values, sample, key=["k"]).orderBy("position").collect()
+    assert [r["position"] for r in steps] == list(range(1, len(feats) + 1))
+    assert len({r["k"] for r in steps}) == 1
+    pred = values.where(F.col("k") == steps[0]["k"]).first()["prediction"]
+    assert steps[-1]["running"] == pytest.approx(1 - pred, abs=1e-9)
+    top = top_features(values, 3).orderBy("rank").collect()
+    assert [r["rank"] for r in top] == [1, 2, 3]
+    assert top[0]["mean_abs_phi"] >= top[1]["mean_abs_phi"] >= top[2]["mean_abs_phi"]

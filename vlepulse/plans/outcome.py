@@ -149,25 +149,27 @@ class OutcomeJob:
         return self.spark.read.parquet(path)
 
 
-def local_waterfall(values: DataFrame, sample: DataFrame, position: int = 1) -> DataFrame:
+def local_waterfall(values: DataFrame, sample: DataFrame, position: int = 1,
+                    key: list[str] | None = None) -> DataFrame:
     """One sampled row's class-0 explanation with contributions ordered by size and running totals.
 
     The row is the sample's ``position``-th (0-based) by its sampling rank.
     """
-    from vlepulse.functions.columns import uniform_hash
+    from vlepulse.operators.sampling import hash_rank
 
-    pick = sample.select(*ENROLMENT_KEY, uniform_hash(SAMPLE_SEED, *ENROLMENT_KEY).alias("_h"))
-    w_pick = Window.orderBy("_h", *ENROLMENT_KEY)
-    chosen = pick.withColumn("_i", F.row_number().over(w_pick) - 1).where(F.col("_i") == position).drop("_h", "_i")
-    one = values.join(chosen, ENROLMENT_KEY, "inner")
+    key = key or ENROLMENT_KEY
+
+    ranked = hash_rank(sample.select(*key), key, SAMPLE_SEED)
+    chosen = ranked.where(F.col("_rank") == position).select(*key)
+    one = values.join(chosen, key, "inner")
     contrib = -F.col("phi")
-    order = Window.partitionBy(*ENROLMENT_KEY).orderBy(F.desc(F.abs(contrib)), F.asc("feature"))
-    running = Window.partitionBy(*ENROLMENT_KEY).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    staged = one.select(*ENROLMENT_KEY, "feature", "value", contrib.alias("contribution"),
+    order = Window.partitionBy(*key).orderBy(F.desc(F.abs(contrib)), F.asc("feature"))
+    running = Window.partitionBy(*key).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    staged = one.select(*key, "feature", "value", contrib.alias("contribution"),
                         F.row_number().over(order).cast("int").alias("position"),
                         (1 - F.col("base_value")).alias("base"))
     return staged.withColumn("running", F.col("base") + F.sum("contribution").over(running)).select(
-        *ENROLMENT_KEY, "feature", "value", "contribution", "position", "base", "running")
+        *key, "feature", "value", "contribution", "position", "base", "running")
 
 
 def top_features(values: DataFrame, k: int = 11) -> DataFrame:
