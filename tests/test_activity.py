@@ -79,7 +79,8 @@ def test_quarantine_and_typed_partition_the_log(small):
 
 @pytest.mark.parametrize("name", ["activity_features", "activity_by_type_long", "site_click_totals",
                                   "click_quarantine", "master_table", "enrolment_join_losses",
-                                  "raw_table_validation"])
+                                  "raw_table_validation", "null_counts", "duplicate_count", "outlier_caps",
+                                  "cohort_summary"])
 def test_reference_sql(spark, data_dir, name):
     from vlepulse import queries as q
 
