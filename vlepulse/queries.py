@@ -1,6 +1,6 @@
 """Ready-made jobs over a folder of raw exports, each a function of (spark, source folder).
 
-Each returns the job's result as a DataFrame. Jobs whose contract includes
+Each returns the job's result as a DataFrame. Jobs whose work includes
 storing something (models, reports, feature tables) write it under the shared
 work folder (see :mod:`vlepulse.session`).
 """
