@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from . import decontamination, packing, secret_scan, sharding
+from . import decontamination, packing, secret_scan, sharding, toxicity
 
 TOKENIZER = "$TOKENIZER_DIR/word_bpe_49k.json"
 
@@ -53,3 +53,12 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     items = F.array_join(F.array_sort(F.transform("hit_items", lambda i: i.cast("string"))), ",")
     return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("hit_items").cast("long").alias("n_items"),
                         _digest(items).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for each document, learnt without the fifth of the documents that is held out."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    labels = _table(spark, folder, "labels").where(~held_out)
+    scored = toxicity.score_toxicity(_table(spark, folder, "documents"), labels, carry=["doc_id"])
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
