@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from . import decontamination, packing, secret_scan, sharding, toxicity
+from . import (decontamination, importance_resampling, ngram_join, packing, secret_scan, sharding,
+               toxicity)
 
 TOKENIZER = "$TOKENIZER_DIR/word_bpe_49k.json"
 
@@ -62,3 +63,16 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = toxicity.score_toxicity(_table(spark, folder, "documents"), labels, carry=["doc_id"])
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near duplicates and how many documents it is linked with."""
+    found = ngram_join.join_near_duplicates(_table(spark, folder, "documents"))
+    return found.select("doc_id", "class_id", "links", "kept")
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of the documents that importance resampling keeps, drawn towards those labelled as good."""
+    labels = _table(spark, folder, "labels").where("quality = 1")
+    kept = importance_resampling.resample(_table(spark, folder, "documents"), labels.select("doc_id"))
+    return kept.select("doc_id", "log_weight", "draw")
