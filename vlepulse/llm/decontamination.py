@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from .batches import add_columns
 from .storage import saved
-from .words import ALPHANUMERIC, ngram_hashes, room, split_words
+from .words import ALPHANUMERIC, among, ngram_hashes, room, split_words, winnowed
 
 #: Consecutive words that make a hit; a shorter item counts as a whole.
 WINDOW = 10
@@ -27,16 +27,6 @@ FIELDS = [StructField("n_words", LongType()), StructField("hit_spans", ArrayType
 ARROW_TYPES = [f.type for f in to_arrow_schema(StructType(FIELDS))]
 
 
-def winnowed(hashes: np.ndarray, window: int, gram: int) -> np.ndarray:
-    """For each run of ``window`` words, the least hash of the ``gram``-word grams in it."""
-    grams = ngram_hashes(hashes, gram)
-    size = max(0, len(hashes) - window + 1)
-    least = grams[:size].copy()
-    for shift in range(1, window - gram + 1):
-        np.minimum(least, grams[shift:size + shift], out=least)
-    return least
-
-
 class BenchmarkIndex:
     """Windows of some benchmark items, by number of words."""
 
@@ -69,16 +59,16 @@ class BenchmarkIndex:
             if size == WINDOW:
                 least = winnowed(words.hash, WINDOW, GRAM)
                 new = np.flatnonzero(np.append(True, least[1:] != least[:-1])) if len(least) else np.zeros(0, int)
-                shared = np.repeat(_among(least[new], self.fingerprints), np.diff(np.append(new, len(least))))
+                shared = np.repeat(among(least[new], self.fingerprints), np.diff(np.append(new, len(least))))
                 at = np.flatnonzero(shared & (left[:len(least)] >= WINDOW))
                 block = np.unique((at[:, None] + np.arange(WINDOW)).ravel()) if len(at) else at
                 grams = np.zeros(len(words.hash), np.uint64)
                 for run in np.split(block, np.flatnonzero(np.diff(block) > 1) + 1) if len(block) else ():
                     grams[run[0]:run[-1] + 2 - WINDOW] = ngram_hashes(words.hash[run[0]:run[-1] + 1], WINDOW)
-                at = at[_among(grams[at], known)]
+                at = at[among(grams[at], known)]
             else:
                 grams = ngram_hashes(words.hash, size)
-                at = np.flatnonzero(_among(grams, known) & (left[:len(grams)] >= size))
+                at = np.flatnonzero(among(grams, known) & (left[:len(grams)] >= size))
             found += [(i, size) for i in at.tolist()]
         spans: list[list[dict]] = [[] for _ in range(len(texts))]
         items: list[set[int]] = [set() for _ in range(len(texts))]
@@ -96,13 +86,6 @@ class BenchmarkIndex:
         return [(n, s, sorted(i)) for n, s, i in zip(np.diff(words.first).tolist(), spans, items)]
 
 
-def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Whether each value is in the sorted array ``known``."""
-    if not len(known):
-        return np.zeros(len(values), bool)
-    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
-
-
 def _blocks(items: Iterable, limit: int) -> Iterator[list[tuple[int, str]]]:
     block, size = [], 0
     for item, text in items:

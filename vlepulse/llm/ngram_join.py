@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField
 
-from .batches import add_columns
+from .batches import add_columns, whole_groups
 from .components import connected_components
 from .storage import saved
 from .words import mixed, ngram_hashes, room, split_words
@@ -75,24 +75,6 @@ def _sketch(texts: pa.Array) -> list[pa.Array]:
             pa.ListArray.from_arrays(offsets, tokens.view(np.int32).ravel())]
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
-    """Join batches of rows sorted by ``key`` into tables of about ``rows`` rows that split no group."""
-    held: list[pa.RecordBatch] = []
-    size = 0
-    for batch in batches:
-        held.append(batch)
-        size += batch.num_rows
-        if size >= rows:
-            table = pa.Table.from_batches(held).combine_chunks()
-            keys = table.column(key).to_numpy()
-            cut = int(np.searchsorted(keys, keys[-1]))
-            if cut:
-                yield table.slice(0, cut)
-            held, size = table.slice(cut).to_batches(), table.num_rows - cut
-    if size:
-        yield pa.Table.from_batches(held).combine_chunks()
-
-
 def _buckets(sets: DataFrame) -> DataFrame:
     """Send each set (``key``, ``tokens``) down its paths: one row for each last ``bucket`` that holds others, too."""
     runs = runs_needed()
@@ -129,7 +111,7 @@ def _in_blocks(rows: DataFrame, group: str) -> DataFrame:
 
 def _by_task(rows: DataFrame, compare: Callable, schema: str, size: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_groups(batches, "task", size):
+        for table in whole_groups(batches, "task", size):
             yield from compare(table)
 
     rows = rows.select("*", F.inline("tasks")).drop("tasks")

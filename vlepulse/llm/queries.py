@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from . import (decontamination, importance_resampling, ngram_join, packing, secret_scan, sharding,
-               toxicity)
+               substring_dedup, toxicity)
 
 TOKENIZER = "$TOKENIZER_DIR/word_bpe_49k.json"
 
@@ -76,3 +76,9 @@ def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     labels = _table(spark, folder, "labels").where("quality = 1")
     kept = importance_resampling.resample(_table(spark, folder, "documents"), labels.select("doc_id"))
     return kept.select("doc_id", "log_weight", "draw")
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat earlier passages, and a digest of the words that stay."""
+    cut = substring_dedup.remove_repeated_passages(_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", _digest(F.col("kept_text")).alias("kept_sha256"))

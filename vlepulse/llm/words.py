@@ -125,3 +125,20 @@ def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
 def room(first: np.ndarray) -> np.ndarray:
     """For each word, the number of words from it to the end of its text, itself included."""
     return np.repeat(first[1:], np.diff(first)) - np.arange(first[-1])
+
+
+def winnowed(hashes: np.ndarray, window: int, gram: int) -> np.ndarray:
+    """For each run of ``window`` words, the least hash of the ``gram``-word grams in it."""
+    grams = ngram_hashes(hashes, gram)
+    size = max(0, len(hashes) - window + 1)
+    least = grams[:size].copy()
+    for shift in range(1, window - gram + 1):
+        np.minimum(least, grams[shift:size + shift], out=least)
+    return least
+
+
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each value is in the sorted array ``known``."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
