@@ -233,3 +233,9 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, carry: list[str] | N
     shared = documents.sparkSession.sparkContext.broadcast(model)
     return add_columns(documents, "text", [StructField("toxicity", DoubleType())],
                        lambda texts: [pa.array(shared.value.scores(texts))], carry)
+
+
+def without_toxic(documents: DataFrame, labels: DataFrame, limit: float = 0.5) -> DataFrame:
+    """The documents that score below ``limit``, with all their columns."""
+    scored = score_toxicity(documents.select(F.struct("*").alias("row"), "doc_id", "text"), labels, carry=["row"])
+    return scored.where(F.col("toxicity") < limit).select("row.*")
