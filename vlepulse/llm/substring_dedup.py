@@ -53,7 +53,7 @@ def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids, hashes = (part.column(c).take(pa.array(owner[rows])) for c in ("id", "row_hash"))
             route = np.where(told == 1, mixed(owner[rows].astype(np.uint64) + gram[rows].view(np.uint64)).view(np.int64), gram[rows])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(route), pa.array(gram[rows]), ids, hashes, pa.array(told), pa.array(here[rows].astype(np.int64))],
+                [pa.array(route), pa.array(np.where(told == 1, gram[rows], 0)), ids, hashes, pa.array(told), pa.array(here[rows].astype(np.int64))],
                 names=["route", "gram", "id", "row_hash", "known", "times"])
 
 
@@ -63,8 +63,10 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, times = table.column("known").to_numpy(), table.column("times").to_numpy()
         _, at = np.unique(table.column("route").to_numpy(), return_inverse=True)
         total = np.bincount(at, np.where(known == 1, 0, times))
-        keep = (known == 1) | (total[at] > 1) & (times == 1)
-        yield from table.filter(pa.array(keep)).select(["id", "row_hash", "gram"]).combine_chunks().to_batches()
+        keep = pa.array((known == 1) | (total[at] > 1) & (times == 1))
+        gram = np.where(known == 1, table.column("gram").to_numpy(), table.column("route").to_numpy())
+        out = table.select(["id", "row_hash"]).append_column("gram", pa.array(gram)).filter(keep)
+        yield from out.combine_chunks().to_batches()
 
 
 def _earliest(order: np.ndarray, edge: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,9 +106,10 @@ def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows, source = np.append(first, later[begin]), np.append(first, source[begin])
             size = np.append(np.zeros(len(first), np.int64), size)
             route = np.where(size == 0, edge[rows], mixed(edge[rows].view(np.uint64) + np.uint64(1)).view(np.int64))
+            path = size > 0
             yield pa.RecordBatch.from_arrays(
                 [pa.array(a) for a in (route, ids[owner[rows]], hashes[owner[rows]], start[rows], size,
-                                       ids[owner[source]], start[source])],
+                                       ids[owner[source]] * path, start[source] * path)],
                 names=["route", "id", "row_hash", "start", "size", "source_id", "source_start"])
 
 
@@ -175,8 +178,11 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
     """
     text = F.coalesce(F.col(f"`{text_column}`"), F.lit(""))
     lowest = F.lit(-(1 << 63))
-    source = documents.select(F.coalesce(F.col(f"`{id_column}`").cast("long"), lowest).alias("id"),
-                              F.xxhash64(text).alias("row_hash"), text.alias("text"))
+    ids = documents.select(F.coalesce(F.col(f"`{id_column}`").cast("long"), lowest).alias("id"))
+    repeat = not ids.groupBy("id").count().where("count > 1").isEmpty()
+    source = documents.select(  # only where ids repeat does it take a hash to tell documents apart
+        F.coalesce(F.col(f"`{id_column}`").cast("long"), lowest).alias("id"),
+        (F.xxhash64(text) if repeat else F.lit(0).cast("long")).alias("row_hash"), text.alias("text"))
     grams = source.mapInArrow(_grams, "route long, gram long, id long, row_hash long, known long, times long")
     repeated = grams.repartition("route").sortWithinPartitions("route").mapInArrow(
         _repeated, "id long, row_hash long, gram long")
