@@ -183,16 +183,17 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
     source = documents.select(  # only where ids repeat does it take a hash to tell documents apart
         F.coalesce(F.col(f"`{id_column}`").cast("long"), lowest).alias("id"),
         (F.xxhash64(text) if repeat else F.lit(0).cast("long")).alias("row_hash"), text.alias("text"))
+    keys = ["id", "row_hash"] if repeat else ["id"]
     grams = source.mapInArrow(_grams, "route long, gram long, id long, row_hash long, known long, times long")
     repeated = grams.repartition("route").sortWithinPartitions("route").mapInArrow(
         _repeated, "id long, row_hash long, gram long")
-    listed = repeated.groupBy("id", "row_hash").agg(F.collect_set("gram").alias("grams"))
-    edges = source.join(listed, ["id", "row_hash"]).select("id", "row_hash", "text", "grams").mapInArrow(
+    listed = repeated.groupBy(keys).agg(F.collect_set("gram").alias("grams"))
+    edges = source.join(listed, keys).select("id", "row_hash", "text", "grams").mapInArrow(
         _edges, f"route long, {_PIECE}")
     later = edges.repartition("route").sortWithinPartitions("route").mapInArrow(_later, _PIECE)
-    pieces = later.groupBy("id", "row_hash").agg(F.collect_set(F.struct(
+    pieces = later.groupBy(keys).agg(F.collect_set(F.struct(
         "start", "size", "source_id", "source_start")).alias("pieces"))
-    whole = source.join(pieces, ["id", "row_hash"], "left")
+    whole = source.join(pieces, keys, "left")
     fields = [StructField("n_words", LongType()), StructField("n_removed", LongType()),
               StructField("kept_text", StringType()), StructField("paths", PATHS)]
 
