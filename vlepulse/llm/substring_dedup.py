@@ -51,7 +51,8 @@ def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = np.append(one, known)
             told = np.append(np.zeros(len(one), np.int64), np.ones(len(known), np.int64))
             ids, hashes = (part.column(c).take(pa.array(owner[rows])) for c in ("id", "row_hash"))
-            route = np.where(told == 1, mixed(owner[rows].astype(np.uint64) + gram[rows].view(np.uint64)).view(np.int64), gram[rows])
+            spread = mixed(gram[rows].view(np.uint64) ^ mixed(ids.to_numpy(False).view(np.uint64))).view(np.int64)
+            route = np.where(told == 1, spread, gram[rows])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(route), pa.array(np.where(told == 1, gram[rows], 0)), ids, hashes, pa.array(told), pa.array(here[rows].astype(np.int64))],
                 names=["route", "gram", "id", "row_hash", "known", "times"])
@@ -105,7 +106,8 @@ def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             size = np.diff(np.append(begin, len(later)))
             rows, source = np.append(first, later[begin]), np.append(first, source[begin])
             size = np.append(np.zeros(len(first), np.int64), size)
-            route = np.where(size == 0, edge[rows], mixed(edge[rows].view(np.uint64) + np.uint64(1)).view(np.int64))
+            spread = mixed(edge[rows].view(np.uint64) ^ mixed(ids[owner[rows]].view(np.uint64))).view(np.int64)
+            route = np.where(size == 0, edge[rows], spread)
             path = size > 0
             yield pa.RecordBatch.from_arrays(
                 [pa.array(a) for a in (route, ids[owner[rows]], hashes[owner[rows]], start[rows], size,
