@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vlepulse.ml import forest as rf
 from vlepulse.ml.shapley import explain_forest
-from vlepulse.ml.trees import forest_from_nodes, forest_predict, node_table, subforest_scores
+from vlepulse.ml.trees import cut, forest_from_nodes, forest_predict, node_table, save_cut_model, subforest_scores
 from vlepulse.operators import metrics
 from vlepulse.operators.sampling import holdout_flags, stratified_folds, uniform_sample
 
@@ -77,7 +77,7 @@ def small_forest(spark, tmp_path_factory):
                                "k INT, a DOUBLE, b DOUBLE, c DOUBLE, d DOUBLE, y INT")
     feats = ["a", "b", "c", "d"]
     data = rf.assemble(df, feats, "y", keep=["k", *feats])
-    model = rf.classifier(5, 3, 2, 6, True).fit(data)
+    model = rf.classifier(5, 3, 2, True).fit(data)
     path = str(tmp_path_factory.mktemp("forest") / "model")
     model.write().overwrite().save(path)
     return df, feats, model, path, x
@@ -90,12 +90,44 @@ def test_node_table_matches_model(spark, small_forest):
     theirs = np.array([r["probability"] for r in rf.class1_probability(
         model, rf.assemble(df, feats, keep=["k"]), ["k"]).orderBy("k").collect()])
     assert np.allclose(mine, theirs, atol=1e-12)
-    scores = subforest_scores(forest, x, [5], [3])
-    assert np.allclose(scores[(5, 3)], mine)
+    scores = subforest_scores(forest, x, [5], [3], [2])
+    assert np.allclose(scores[(5, 3, 2)], mine)
     imp = model.featureImportances.toArray()
     assert imp.sum() == pytest.approx(1.0) and imp.argmax() == 0
 
 
+def test_cut_forest_obeys_depth_size_and_merge_rules(spark, small_forest):
+    df, feats, model, path, x = small_forest
+    whole = forest_from_nodes(node_table(spark, path), len(feats))
+    for depth, size in ((3, 2), (2, 2), (3, 60), (1, 150)):
+        small = cut(whole, depth, size)
+        inner, reached = [], list(small.roots)
+        while reached:
+            node = reached.pop()
+            if small.feature[node] >= 0:
+                inner.append(node)
+                reached += [small.left[node], small.right[node]]
+        assert all(small.depth[n] < depth and small.count[n] >= size for n in inner)
+        for n in inner:
+            children = [small.left[n], small.right[n]]
+            if all(small.feature[c] < 0 for c in children):
+                assert small.prediction[children[0]] != small.prediction[children[1]]
+
+
+def test_smaller_settings_equal_their_own_fits(spark, small_forest, tmp_path):
+    df, feats, _, _, x = small_forest
+    data = rf.assemble(df, feats, "y", keep=["k", *feats])
+    forests = []
+    for depth in (2, 4):
+        rf.classifier(1, depth, 4, False).fit(data).write().save(f"{tmp_path}/{depth}")
+        forests.append(forest_from_nodes(node_table(spark, f"{tmp_path}/{depth}"), len(feats)))
+    assert np.allclose(forest_predict(cut(forests[1], 2), x), forest_predict(forests[0], x))
+    save_cut_model(spark, f"{tmp_path}/4", f"{tmp_path}/cut", len(feats), 50)
+    stored = rf.RandomForestClassificationModel.load(f"{tmp_path}/cut")
+    scored = rf.class1_probability(stored, rf.assemble(df, feats, keep=["k"]), ["k"]).orderBy("k").toPandas()
+    assert np.allclose(scored.probability, forest_predict(cut(forests[1], 4, 50), x))
+
+
 def test_shapley_brute_force(spark, small_forest):
     df, feats, model, path, x = small_forest
     forest = forest_from_nodes(node_table(spark, path), len(feats))

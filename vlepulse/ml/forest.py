@@ -4,16 +4,14 @@ Tuning follows the outcome study's grid: 400/500/600 trees, depth 3/5/7,
 ``sqrt`` or ``log2`` features per split, minimum split size 6/8/10/12, with or
 without bootstrap, scored by mean five-fold ROC AUC of class-1 probabilities.
 
-MLlib has no minimum split size; ``minInstancesPerNode`` = half of it is the
-stand-in (a split needs both children that large, so the parent needs at least
-the full size). ``sqrt`` and ``log2`` are resolved to a feature count, rounded
-down; when both give the same count the two settings are the same model and
-are fitted once.
-
-Per fold, one forest with the most trees and the greatest depth is fitted for
-each (minimum split, bootstrap, features per split); every smaller (trees,
-depth) setting is scored from its sub-forests (see :mod:`vlepulse.ml.trees`).
-Fits for different folds and settings run concurrently from driver threads.
+MLlib has no minimum split size, so forests are fitted without one and then cut:
+a node of fewer training rows becomes a leaf (see :mod:`vlepulse.ml.trees`).
+``sqrt`` and ``log2`` are resolved to a feature count, rounded down; when both
+give the same count the two settings are one model, fitted once.
+
+Per fold, one forest with the most trees and the greatest depth is fitted with
+and without bootstrap; every other setting is scored from it. Fits run
+concurrently from driver threads.
 """
 
 from __future__ import annotations
@@ -29,7 +27,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vlepulse.ml.trees import forest_from_nodes, node_table, save_model, score_subforests
+from vlepulse.ml.trees import forest_from_nodes, node_table, save_cut_model, save_model, score_subforests
 from vlepulse.operators.metrics import grouped_probability_auc
 from vlepulse.session import ensure_checkpoint_dir
 
@@ -53,10 +51,6 @@ def resolve_max_features(rule: str, n_features: int) -> int:
     return int(rule)
 
 
-def min_instances(min_samples_split: int) -> int:
-    return max(1, min_samples_split // 2)
-
-
 def numeric_features(df: DataFrame, features: list[str]) -> DataFrame:
     """Cast features to DOUBLE; a null feature becomes -1 so every row can be scored."""
     return df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(MISSING)) for c in features})
@@ -77,11 +71,11 @@ def assemble(df: DataFrame, features: list[str], label: str | None = None, keep:
     return va.transform(staged).drop(*tmp)
 
 
-def classifier(num_trees: int, max_depth: int, max_features: int, min_samples_split: int, bootstrap: bool,
+def classifier(num_trees: int, max_depth: int, max_features: int, bootstrap: bool,
                seed: int = SEED) -> RandomForestClassifier:
     return RandomForestClassifier(
         featuresCol="features", labelCol="label", numTrees=num_trees, maxDepth=max_depth,
-        featureSubsetStrategy=str(max_features), minInstancesPerNode=min_instances(min_samples_split),
+        featureSubsetStrategy=str(max_features),
         bootstrap=bootstrap, seed=seed, maxBins=MAX_BINS)
 
 
@@ -110,22 +104,22 @@ def grid_search(data: DataFrame, features: list[str], fold_col: str, work_dir: s
     data = stable_input(data.withColumn("_row", F.monotonically_increasing_id()))
     big_trees, big_depth = max(grid["num_trees"]), max(grid["max_depth"])
     mf_of = {rule: resolve_max_features(rule, n_feat) for rule in grid["max_features"]}
-    fits = sorted({(mf_of[r], s, b) for r in grid["max_features"] for s in grid["min_samples_split"]
-                   for b in grid["bootstrap"]})
+    fits = sorted({(mf_of[r], b) for r in grid["max_features"] for b in grid["bootstrap"]})
     jobs = [(fold, *fit) for fold in folds for fit in fits]
 
     def run(job):
-        fold, mf, split, boot = job
+        fold, mf, boot = job
         train = data.where(F.col(fold_col) != fold)
         held = data.where(F.col(fold_col) == fold)
-        model = classifier(big_trees, big_depth, mf, split, boot, seed).fit(train)
-        path = f"{work_dir}/fold{fold}_mf{mf}_s{split}_b{int(boot)}"
+        model = classifier(big_trees, big_depth, mf, boot, seed).fit(train)
+        path = f"{work_dir}/fold{fold}_mf{mf}_b{int(boot)}"
         save_model(model, path)
         forest = forest_from_nodes(node_table(spark, path), n_feat)
-        scored = score_subforests(held, features, forest, grid["num_trees"], grid["max_depth"], ["_row", "label"])
-        auc = grouped_probability_auc(scored, "label", "score", ["num_trees", "max_depth"])
+        scored = score_subforests(held, features, forest, grid["num_trees"], grid["max_depth"],
+                                  grid["min_samples_split"], ["_row", "label"])
+        auc = grouped_probability_auc(scored, "label", "score", ["num_trees", "max_depth", "min_samples_split"])
         rows = auc.collect()
-        return [(fold, mf, split, boot, r["num_trees"], r["max_depth"], r["auc"]) for r in rows]
+        return [(fold, mf, r["min_samples_split"], boot, r["num_trees"], r["max_depth"], r["auc"]) for r in rows]
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         results = list(itertools.chain.from_iterable(pool.map(run, jobs)))
@@ -149,10 +143,14 @@ def grid_search(data: DataFrame, features: list[str], fold_col: str, work_dir: s
     return GridResult(table=spark.createDataFrame(out, schema), best=best)
 
 
-def fit_classifier(train: DataFrame, setting: dict, n_features: int, seed: int = SEED) -> RandomForestClassificationModel:
+def fit_classifier(train: DataFrame, setting: dict, n_features: int, path: str,
+                   seed: int = SEED) -> RandomForestClassificationModel:
+    """Fit one setting of the grid and store it at ``path``; the forest before cutting stays beside it."""
     mf = resolve_max_features(str(setting["max_features"]), n_features)
-    return classifier(int(setting["num_trees"]), int(setting["max_depth"]), mf, int(setting["min_samples_split"]),
-                      bool(setting["bootstrap"]), seed).fit(train)
+    whole = classifier(int(setting["num_trees"]), int(setting["max_depth"]), mf, bool(setting["bootstrap"]), seed).fit(train)
+    save_model(whole, f"{path}-whole")
+    save_cut_model(train.sparkSession, f"{path}-whole", path, n_features, int(setting["min_samples_split"]))
+    return RandomForestClassificationModel.load(path)
 
 
 def class1_probability(model, assembled: DataFrame, keep: list[str], threshold: float = 0.5) -> DataFrame:

@@ -104,15 +104,16 @@ def explain_forest(nodes: DataFrame, sample: DataFrame, key: list[str], features
     sample rows are explained against themselves as background.
     """
     spark = sample.sparkSession
-    from vlepulse.ml.forest import numeric_features
+    from vlepulse.ml.forest import MISSING
 
     aliases = [f"_key{i}" for i in range(len(key))]
     keyed = sample.select(*[F.col(k).alias(a) for k, a in zip(key, aliases)], *features)
-    num = numeric_features(keyed, features)
+    num = keyed.withColumns({c: F.col(c).cast("double") for c in features})
     pdf = num.limit(MAX_SAMPLE_ROWS + 1).toPandas()
     if len(pdf) > MAX_SAMPLE_ROWS:
         raise ValueError("explanation sample exceeds the rows that can be shipped to tasks")
-    x = pdf[features].to_numpy(dtype=np.float64)
+    given = pdf[features].to_numpy(dtype=np.float64)
+    x = np.where(np.isnan(given), MISSING, given)
     p = len(features)
     shipped = spark.sparkContext.broadcast(x)
 
@@ -150,8 +151,8 @@ def explain_forest(nodes: DataFrame, sample: DataFrame, key: list[str], features
         "row": np.repeat(np.arange(len(pdf), dtype=np.int32), p),
         "feat": np.tile(np.arange(p, dtype=np.int32), len(pdf)),
         "feature": np.tile(np.array(features, dtype=object), len(pdf)),
-        "value": x.reshape(-1),
-    }))
+        "value": given.reshape(-1),
+    })).withColumn("value", F.when(~F.isnan("value"), F.col("value")))
     phi = totals.where(F.col("feat") >= 0).select("row", "feat", F.col("v").alias("phi"))
     pred = totals.where(F.col("feat") == -1).select("row", F.col("v").alias("prediction"))
     base = totals.where(F.col("feat") == -2).select(F.col("v").alias("base_value"))

@@ -6,14 +6,15 @@ trees x nodes, so it may be brought to the driver as arrays and shipped to
 tasks, which then score rows in Arrow batches with vectorised traversal.
 
 Sub-forests: trees are grown independently, so the first ``k`` trees of a
-forest form a forest of ``k`` trees; trees are grown level by level, so a tree
-cut at depth ``d`` is exactly the tree a depth-``d`` fit grows from the same
-node draws. One deep, large fit therefore scores every (trees, depth) setting.
+forest form a forest of ``k`` trees. A smaller depth or a minimum size for
+splitting only ends branches earlier, after which sibling leaves of one class
+merge, as they do in every fit. One deep, large fit therefore scores every
+(trees, depth, minimum size) setting.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -35,6 +36,8 @@ class Forest:
     depth: np.ndarray
     roots: np.ndarray       # global index of each tree's root
     n_features: int
+    count: np.ndarray       # training rows that reached the node
+    prediction: np.ndarray  # class (or mean) the node predicts
 
     @property
     def n_trees(self) -> int:
@@ -60,6 +63,7 @@ def node_table(spark: SparkSession, model_path: str) -> DataFrame:
         F.when(F.size(n["split"]["leftCategoriesOrThreshold"]) > 0,
                n["split"]["leftCategoriesOrThreshold"][0]).alias("threshold"),
         n["prediction"].alias("prediction"),
+        n["rawCount"].cast("long").alias("count"),
         F.when(F.size(stats) == 2, F.when(total > 0, stats[1] / total).otherwise(F.lit(0.0)))
         .otherwise(n["prediction"]).alias("value"),
     )
@@ -94,9 +98,45 @@ def forest_from_nodes(nodes: DataFrame, n_features: int) -> Forest:
         left=left.astype(np.int64), right=right.astype(np.int64),
         value=pdf["value"].to_numpy(dtype=np.float64), depth=depth,
         roots=roots.astype(np.int64), n_features=n_features,
+        count=pdf["count"].to_numpy(), prediction=pdf["prediction"].to_numpy(),
     )
 
 
+def cut(forest: Forest, max_depth: int, min_split: int = 2) -> Forest:
+    """The forest with branches ended at ``max_depth`` and at nodes of fewer than ``min_split`` training rows.
+
+    From the bottom up, two leaves of one class then give way to their parent.
+    """
+    feature = np.where((forest.depth >= max_depth) | (forest.count < min_split), -1, forest.feature)
+    for level in range(min(max_depth, int(forest.depth.max(initial=0))) - 1, -1, -1):
+        at = np.flatnonzero((forest.depth == level) & (feature >= 0))
+        left, right = forest.left[at], forest.right[at]
+        same = (feature[left] < 0) & (feature[right] < 0) & (forest.prediction[left] == forest.prediction[right])
+        feature[at[same]] = -1
+    return replace(forest, feature=feature)
+
+
+def save_cut_model(spark: SparkSession, source: str, target: str, n_features: int, min_split: int) -> None:
+    """Save the forest stored at ``source`` again at ``target``, with ``min_split`` applied."""
+    nodes = node_table(spark, source)
+    whole = forest_from_nodes(nodes, n_features)
+    ended = np.flatnonzero((cut(whole, int(whole.depth.max(initial=0)) + 1, min_split).feature < 0) & (whole.feature >= 0))
+    tree = np.searchsorted(whole.roots, ended, side="right") - 1
+    leaves = spark.createDataFrame([(int(t), int(i - whole.roots[t]), True) for t, i in zip(tree, ended)],
+                                   "treeID int, id int, ended boolean")
+    data = spark.read.parquet(f"{source}/data")
+    marked = data.join(leaves.withColumnRenamed("id", "node"),
+                       (data["treeID"] == leaves["treeID"]) & (data["nodeData.id"] == F.col("node")), "left")
+    node = F.col("nodeData")
+    leaf = (node.withField("leftChild", F.lit(-1)).withField("rightChild", F.lit(-1)).withField("gain", F.lit(-1.0))
+            .withField("split.featureIndex", F.lit(-1)).withField("split.numCategories", F.lit(-1))
+            .withField("split.leftCategoriesOrThreshold", F.array().cast("array<double>")))
+    marked.select(data["treeID"], F.when(F.col("ended"), leaf).otherwise(node).alias("nodeData")).write.mode(
+        "overwrite").parquet(f"{target}/data")
+    spark.read.parquet(f"{source}/treesMetadata").write.mode("overwrite").parquet(f"{target}/treesMetadata")
+    spark.read.text(f"{source}/metadata").coalesce(1).write.mode("overwrite").text(f"{target}/metadata")
+
+
 def reach(forest: Forest, x: np.ndarray, max_depth: int | None = None) -> np.ndarray:
     """Node index reached by each row in each tree, stopping at ``max_depth``: shape (rows, trees)."""
     node = np.broadcast_to(forest.roots, (x.shape[0], forest.n_trees)).copy()
@@ -113,37 +153,33 @@ def reach(forest: Forest, x: np.ndarray, max_depth: int | None = None) -> np.nda
         node = np.where(active, nxt, node)
 
 
-def subforest_scores(forest: Forest, x: np.ndarray, tree_counts: list[int], depths: list[int]) -> dict:
-    """Mean node value over the first ``k`` trees cut at depth ``d``, for every (k, d)."""
+def subforest_scores(forest: Forest, x: np.ndarray, tree_counts: list[int], depths: list[int],
+                     min_splits: list[int]) -> dict:
+    """Mean node value over the first ``k`` trees for every (trees, depth, minimum split size)."""
     out = {}
     for d in depths:
-        vals = forest.value[reach(forest, x, d)]
-        csum = np.cumsum(vals, axis=1)
-        for k in tree_counts:
-            kk = min(k, forest.n_trees)
-            out[(k, d)] = csum[:, kk - 1] / kk
+        for s in min_splits:
+            small = cut(forest, d, s)
+            csum = np.cumsum(small.value[reach(small, x)], axis=1)
+            for k in tree_counts:
+                kk = min(k, forest.n_trees)
+                out[(k, d, s)] = csum[:, kk - 1] / kk
     return out
 
 
 def score_subforests(df: DataFrame, features: list[str], forest: Forest, tree_counts: list[int],
-                     depths: list[int], keep: list[str]) -> DataFrame:
-    """Long table (``keep`` columns, num_trees, max_depth, score) of every sub-forest, in Arrow batches."""
+                     depths: list[int], min_splits: list[int], keep: list[str]) -> DataFrame:
+    """Long table (``keep`` columns, num_trees, max_depth, min_samples_split, score) of every sub-forest."""
     spark = df.sparkSession
     shipped = spark.sparkContext.broadcast(forest)
     keep_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*keep).schema.fields)
-    schema = f"{keep_schema}, num_trees INT, max_depth INT, score DOUBLE"
+    schema = f"{keep_schema}, num_trees INT, max_depth INT, min_samples_split INT, score DOUBLE"
 
     def run(batches):
-        fr = shipped.value
         for pdf in batches:
             x = pdf[features].to_numpy(dtype=np.float64)
-            scores = subforest_scores(fr, x, tree_counts, depths)
-            for (k, d), s in scores.items():
-                out = pdf[keep].copy()
-                out["num_trees"] = k
-                out["max_depth"] = d
-                out["score"] = s
-                yield out
+            for (k, d, s), score in subforest_scores(shipped.value, x, tree_counts, depths, min_splits).items():
+                yield pdf[keep].assign(num_trees=k, max_depth=d, min_samples_split=s, score=score)
 
     return df.select(*keep, *features).mapInPandas(run, schema)
 
@@ -151,7 +187,3 @@ def score_subforests(df: DataFrame, features: list[str], forest: Forest, tree_co
 def forest_predict(forest: Forest, x: np.ndarray) -> np.ndarray:
     """Mean leaf value over all trees (the forest's class-1 probability or regression output)."""
     return forest.value[reach(forest, x)].mean(axis=1)
-
-
-def as_pandas_features(pdf: pd.DataFrame, features: list[str]) -> np.ndarray:
-    return pdf[features].to_numpy(dtype=np.float64)

@@ -90,8 +90,7 @@ class OutcomeJob:
         """Fit the best setting on the training rows; save the model and the prediction table."""
         split = self.holdout()
         train = rf.assemble(split.where(~F.col("is_test")), CLASSIFIER_FEATURES, "dv")
-        model = rf.fit_classifier(train, self.best_setting(), len(CLASSIFIER_FEATURES))
-        model.write().overwrite().save(f"{self.work}/model")
+        model = rf.fit_classifier(train, self.best_setting(), len(CLASSIFIER_FEATURES), f"{self.work}/model")
         test = rf.assemble(split.where(F.col("is_test")), CLASSIFIER_FEATURES, "dv",
                            keep=[*ENROLMENT_KEY, "dv", *CLASSIFIER_FEATURES[1:]])
         scored = rf.class1_probability(model, test, [*ENROLMENT_KEY, "dv", *CLASSIFIER_FEATURES[1:]])
