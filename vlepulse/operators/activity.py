@@ -119,7 +119,7 @@ def site_click_totals(clicks: DataFrame, sites: DataFrame,
 
 
 def assessment_windows(assessments: DataFrame, courses: DataFrame) -> DataFrame:
-    """Each assessment's activity window (previous deadline, own deadline] within its presentation.
+    """Each assessment's activity window (last earlier deadline, own deadline] within its presentation.
 
     An assessment without a deadline (often the exam) closes at the end of the
     presentation. The first window of a presentation is open below.
@@ -128,10 +128,11 @@ def assessment_windows(assessments: DataFrame, courses: DataFrame) -> DataFrame:
     a = (assessments.dropDuplicates(["id_assessment"])
          .join(length, ["code_module", "code_presentation"], "left")
          .withColumn("deadline", F.coalesce(F.col("date"), F.col("module_presentation_length"))))
-    w = Window.partitionBy("code_module", "code_presentation").orderBy("deadline", "id_assessment")
+    w = (Window.partitionBy("code_module", "code_presentation").orderBy("deadline")
+         .rangeBetween(Window.unboundedPreceding, -1))
     return a.where(F.col("deadline").isNotNull()).select(
         "code_module", "code_presentation", "id_assessment", "deadline",
-        F.lag("deadline").over(w).alias("opens_after"),
+        F.max("deadline").over(w).alias("opens_after"),
     )
 
 

@@ -151,7 +151,7 @@ def cohort_summary(df: DataFrame, outcome: str = "final_result",
                    labels: tuple[str, ...] = ("Pass", "Fail", "Withdrawn", "Distinction")) -> DataFrame:
     """Records, distinct students, modules, presentations and years, and the share of each outcome label."""
     n = F.count(F.lit(1))
-    shares = [(F.count_if(F.col(outcome) == F.lit(lab)) / n).alias(f"share_{lab.lower()}") for lab in labels]
+    shares = [F.try_divide(F.count_if(F.col(outcome) == F.lit(lab)), n).alias(f"share_{lab.lower()}") for lab in labels]
     return df.agg(
         n.alias("n_records"),
         F.count_distinct("id_student").alias("n_students"),

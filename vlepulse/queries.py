@@ -17,6 +17,7 @@ from vlepulse.plans import enrolment as E
 from vlepulse.plans import score as S
 from vlepulse.plans.outcome import OutcomeJob, local_waterfall, top_features, workdir_for
 from vlepulse.schemas import ENROLMENT_KEY, EXPLORED_CATEGORICAL, EXPLORED_NUMERIC, OUTCOME
+from vlepulse.session import fresh_work_path
 from vlepulse.sources.tables import read_catalog, write_table
 
 _BUILDS: dict = {}
@@ -75,21 +76,30 @@ def site_click_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def click_quarantine(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
-    return activity.quarantine_clicks(t["student_vle"], t["vle"])
+    return stored(activity.quarantine_clicks(t["student_vle"], t["vle"]), "click_quarantine")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a result to a new folder under the shared one, and read it back from there."""
+    path = fresh_work_path(df.sparkSession, f"tables/{name}")
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 # ---- raw profiles and the enrolment build -------------------------------------------------------
 
 def raw_table_profile(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.catalog_profile(tables(spark, root))
+    return stored(profiling.catalog_profile(tables(spark, root)), "raw_table_profile")
 
 
 def raw_table_validation(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.validation_report(tables(spark, root))
+    return stored(profiling.validation_report(tables(spark, root)), "raw_table_validation")
 
 
 def master_table(spark: SparkSession, root: str) -> DataFrame:
-    return E.master_table(tables(spark, root))
+    """The master table; it and the profile of the raw tables are stored."""
+    raw_table_profile(spark, root)
+    return stored(E.master_table(tables(spark, root)), "master_table")
 
 
 def enrolment_join_losses(spark: SparkSession, root: str) -> DataFrame:
@@ -118,7 +128,12 @@ def outlier_box_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_table(spark: SparkSession, root: str) -> DataFrame:
-    return build(spark, root).cleaned.table
+    """The cleaned table; it and the reports on nulls, repeated rows and outliers are stored."""
+    cleaned = build(spark, root).cleaned
+    stored(cleaned.null_counts, "null_counts")
+    stored(cleaned.duplicates, "duplicate_count")
+    stored(cleaned.box_report(), "outlier_box_stats")
+    return stored(cleaned.table, "clean_table")
 
 
 def readable_table(spark: SparkSession, root: str) -> DataFrame:
@@ -126,7 +141,10 @@ def readable_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_table(spark: SparkSession, root: str) -> DataFrame:
-    return build(spark, root).encoded.table.drop("dv")
+    """The encoded table; it and the book of its codes are stored."""
+    encoded = build(spark, root).encoded
+    stored(encoded.book, "label_code_book")
+    return stored(encoded.table.drop("dv"), "model_table")
 
 
 def label_code_book(spark: SparkSession, root: str) -> DataFrame:
@@ -190,7 +208,7 @@ def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def utilization_summary(spark: SparkSession, root: str) -> DataFrame:
     readable = build(spark, root).readable
-    return stats.utilization(readable, eda_plan.utilization_columns(readable))
+    return stored(stats.utilization(readable, eda_plan.utilization_columns(readable)), "utilization_summary")
 
 
 def cohort_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -298,7 +316,7 @@ def score_model_report(spark: SparkSession, root: str) -> DataFrame:
     path = f"{work}/score_predictions"
     preds = spark.read.parquet(path) if _exists(spark, path) and _exists(spark, f"{work}/score_model") \
         else score_regressor(spark, root)
-    return S.score_report(spark, preds, work)
+    return stored(S.score_report(spark, preds, work), "score_model_report")
 
 
 # ---- the whole run ------------------------------------------------------------------------------
