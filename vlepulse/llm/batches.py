@@ -11,16 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-#: Bytes of text handed to a compute function at once; a longer single text goes alone.
+#: Bytes of text looked at together, where that saves rows from the shuffle; a longer single text goes alone.
 SLICE_BYTES = 8_000_000
+#: Bytes of text handed to a compute function at once.
+COLUMN_BYTES = 2_500_000
 
 
-def text_slices(batch: pa.RecordBatch, text_column: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows that hold about ``SLICE_BYTES`` of text each."""
+def text_slices(batch: pa.RecordBatch, text_column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows that hold about ``size`` bytes of text each."""
     sizes = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(batch.column(text_column)), 0).to_numpy(False))
     at = 0
     while at < batch.num_rows:
-        limit = (sizes[at - 1] if at else 0) + SLICE_BYTES
+        limit = (sizes[at - 1] if at else 0) + size
         to = max(at + 1, int(np.searchsorted(sizes, limit, side="right")))
         yield batch.slice(at, to - at)
         at = to
@@ -42,7 +44,7 @@ def add_columns(df: DataFrame, text_column: str, fields: list[StructField],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = [f.type for f in to_arrow_schema(schema)]
         for batch in batches:
-            for part in text_slices(batch, "\x01text"):
+            for part in text_slices(batch, "\x01text", COLUMN_BYTES):
                 made = compute(pa.compute.fill_null(part.column("\x01text"), ""))
                 columns = [*part.columns[:-1], *made]
                 yield pa.RecordBatch.from_arrays([c if c.type == t else c.cast(t) for c, t in zip(columns, types)],
