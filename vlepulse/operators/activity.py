@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from vlepulse.operators.common import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from vlepulse.schemas import ACTIVITY_TYPES, CLICKS_PREFIX, DAYS_PREFIX, ENROLMENT_KEY, SITE_KEY
 
 
@@ -28,19 +27,18 @@ def site_types(sites: DataFrame) -> DataFrame:
     return sites.select(*SITE_KEY, "activity_type")
 
 
-def typed_clicks(clicks: DataFrame, sites: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def typed_clicks(clicks: DataFrame, sites: DataFrame) -> DataFrame:
     """Click rows inner-joined to their site on (module, presentation, site); rows of unknown sites drop out."""
-    return clicks.join(bounded_broadcast(site_types(sites), max_broadcast_rows), SITE_KEY, "inner")
+    return clicks.join(site_types(sites), SITE_KEY, "inner")
 
 
-def quarantine_clicks(clicks: DataFrame, sites: DataFrame,
-                      max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def quarantine_clicks(clicks: DataFrame, sites: DataFrame) -> DataFrame:
     """Click rows whose site is unknown for their presentation, all columns unchanged.
 
-    A left anti join against the broadcast site keys; a null key never matches,
+    A left anti join against the site keys; a null key never matches,
     so such rows are quarantined too.
     """
-    keys = bounded_broadcast(sites.select(*SITE_KEY).distinct(), max_broadcast_rows)
+    keys = sites.select(*SITE_KEY).distinct()
     return clicks.join(keys, SITE_KEY, "left_anti").select(*clicks.columns)
 
 
@@ -98,8 +96,7 @@ def activity_by_type_long(clicks: DataFrame, sites: DataFrame, keys: list[str] |
     )
 
 
-def site_click_totals(clicks: DataFrame, sites: DataFrame,
-                      max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def site_click_totals(clicks: DataFrame, sites: DataFrame) -> DataFrame:
     """Per site seen in the log: rows, clicks, distinct students and days, with the site's type.
 
     The distinct counts use Spark's expand-based plan: rows are first reduced
@@ -112,8 +109,7 @@ def site_click_totals(clicks: DataFrame, sites: DataFrame,
         F.count_distinct("id_student").alias("n_students"),
         F.count_distinct("date").alias("n_days"),
     )
-    kinds = bounded_broadcast(sites.select("id_site", "activity_type").dropDuplicates(["id_site"]),
-                              max_broadcast_rows)
+    kinds = sites.select("id_site", "activity_type").dropDuplicates(["id_site"])
     return totals.join(kinds, "id_site", "left").select(
         "id_site", "activity_type", "n_rows", "total_clicks", "n_students", "n_days")
 
@@ -137,18 +133,17 @@ def assessment_windows(assessments: DataFrame, courses: DataFrame) -> DataFrame:
 
 
 def activity_features_by_assessment(clicks: DataFrame, sites: DataFrame, assessments: DataFrame,
-                                    courses: DataFrame, types: list[str] | None = None,
-                                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                                    courses: DataFrame, types: list[str] | None = None) -> DataFrame:
     """Activity features per enrolment and assessment.
 
     A click counts toward the assessment whose window holds its day: after the
     previous deadline of the presentation and up to this one. Days after the
     last deadline belong to no assessment. The window table is tiny (one row per
-    assessment) and is joined by a size-checked broadcast on the presentation
-    with a range condition, so the log is not shuffled for it.
+    assessment) and joins on the presentation with a range condition; Spark broadcasts
+    it, so the log is not shuffled for it.
     """
-    windows = bounded_broadcast(assessment_windows(assessments, courses), max_broadcast_rows)
-    typed = typed_clicks(clicks, sites, max_broadcast_rows)
+    windows = assessment_windows(assessments, courses)
+    typed = typed_clicks(clicks, sites)
     c = typed.alias("c")
     w = windows.alias("w")
     cond = (

@@ -44,10 +44,6 @@ def empty_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if stats[c] == 0]
 
 
-def drop_empty_columns(df: DataFrame) -> DataFrame:
-    return df.drop(*empty_columns(df))
-
-
 def drop_null_rows(df: DataFrame, subset: list[str]) -> DataFrame:
     return df.na.drop(how="any", subset=[c for c in subset if c in df.columns])
 
@@ -76,7 +72,7 @@ def quantile_caps(df: DataFrame, columns: list[str], p: float = 0.98, exact: boo
     """The ``p`` quantile of each column: (column_name, cap), one row per column."""
     long = unpivot_columns(df, [], columns)
     if exact:
-        q = exact_quantiles(long, ["column_name"], "value", [p], max_groups=max(len(columns), 1))
+        q = exact_quantiles(long, ["column_name"], "value", [p], few_groups=True)
     else:
         q = approx_quantiles(long, ["column_name"], "value", [p], accuracy)
     return q.select("column_name", F.col(quantile_column(p)).alias("cap"))

@@ -1,33 +1,10 @@
-"""Helpers shared by operators: size-checked broadcasts and small driver-side fits."""
+"""Helpers shared by operators: small driver-side fits and unpivoting."""
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_LOG = logging.getLogger(__name__)
-
-# Largest row count a dimension or statistics table may have to be broadcast.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting that it holds at most ``max_rows`` rows.
-
-    Beyond the bound the table is returned unmarked and the planner falls back
-    to a shuffled join, with adaptive execution splitting skewed partitions.
-    """
-    kept = df.persist()
-    n = kept.count()
-    if n <= max_rows:
-        # The counted table is small, so it stays cached for the join that broadcasts it.
-        return F.broadcast(kept)
-    kept.unpersist()
-    _LOG.warning("not broadcasting a %d-row table (bound %d); using a shuffled join", n, max_rows)
-    return df
-
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
     """Collect a statistics table to the driver, refusing anything larger than ``max_rows``."""

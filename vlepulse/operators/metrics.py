@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vlepulse.operators.common import bounded_broadcast
 from vlepulse.operators.quantiles import ranked_values
 
 
@@ -40,11 +39,11 @@ def classification_metrics(df: DataFrame, y: str = "y", pred: str = "y_pred") ->
     )
 
 
-def _auc_terms(df: DataFrame, y: str, score: str, keys: list[str], buckets: int, max_groups: int) -> DataFrame:
+def _auc_terms(df: DataFrame, y: str, score: str, keys: list[str], buckets: int) -> DataFrame:
     freq = df.where(F.col(score).isNotNull() & F.col(y).isNotNull()).groupBy(
         *keys, F.col(score).cast("double").alias("_v")).agg(
         F.count_if(F.col(y) == 1).alias("_pos"), F.count_if(F.col(y) != 1).alias("_cnt"))
-    return ranked_values(freq, keys, buckets, max_groups=max_groups, extra=["_pos"])
+    return ranked_values(freq, keys, buckets, extra=["_pos"])
 
 
 def _auc_aggs() -> list:
@@ -62,14 +61,13 @@ def _auc_select(agg: DataFrame, keys: list[str]) -> DataFrame:
                       F.when((n_pos > 0) & (n_neg > 0), F.col("_num") / (n_pos * n_neg)).alias("auc"))
 
 
-def grouped_probability_auc(df: DataFrame, y: str, score: str, keys: list[str], buckets: int = 64,
-                            max_groups: int = 100_000) -> DataFrame:
+def grouped_probability_auc(df: DataFrame, y: str, score: str, keys: list[str], buckets: int = 64) -> DataFrame:
     """Exact ROC AUC of ``score`` against binary ``y`` per group: keys, n_pos, n_neg, auc.
 
     Over all pairs of one positive and one negative row, the share where the
     positive scores higher, ties counting one half; null without both classes.
     """
-    ranked = _auc_terms(df, y, score, keys, buckets, max_groups)
+    ranked = _auc_terms(df, y, score, keys, buckets)
     return _auc_select(ranked.groupBy(*keys).agg(*_auc_aggs()), keys)
 
 
@@ -91,13 +89,3 @@ def regression_metrics(df: DataFrame, y: str, pred: str) -> DataFrame:
         F.when(F.col("n") > 0, F.col("_sse") / F.col("n")).alias("mse"),
         F.when((F.col("n") > 0) & (sst > 0), 1 - F.col("_sse") / sst).alias("r2"),
     )
-
-
-def group_mean_prediction(df: DataFrame, group: str, y: str, max_groups: int = 1_000_000) -> DataFrame:
-    """Adds ``prediction``: the mean non-null ``y`` of rows in the same group (a baseline predictor).
-
-    Group means are one small aggregate joined back by a size-checked broadcast,
-    so no group is ever gathered into one task.
-    """
-    means = df.groupBy(group).agg(F.avg(y).alias("prediction"))
-    return df.join(bounded_broadcast(means, max_groups), group, "left")

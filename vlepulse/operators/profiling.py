@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vlepulse.operators.common import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from vlepulse.schemas import ENROLMENT_KEY, SITE_KEY
 
 
@@ -46,26 +45,25 @@ def repeated_rows(df: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("failing_rows"))
 
 
-def validation_report(t: dict[str, DataFrame], max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def validation_report(t: dict[str, DataFrame]) -> DataFrame:
     """Count raw rows breaking key, reference, repetition and time rules; one row per (table, rule).
 
-    Dimension tables (sites, courses, assessments) are fixed-size and joined by
-    size-checked broadcasts; enrolment-sized lookups are distinct key sets joined
+    Dimension tables (sites, courses, assessments) are small and join as Spark sees
+    fit, mostly by broadcast; enrolment-sized lookups are distinct key sets joined
     by shuffle, with semi and anti joins so no row is multiplied.
     """
     clicks, info, reg = t["student_vle"], t["student_info"], t["student_registration"]
     sites, courses, assess, subs = t["vle"], t["courses"], t["assessments"], t["student_assessment"]
 
-    site_keys = bounded_broadcast(sites.select(*SITE_KEY).distinct(), max_broadcast_rows)
+    site_keys = sites.select(*SITE_KEY).distinct()
     info_keys = info.select(*ENROLMENT_KEY).distinct()
     reg_keys = reg.select(*ENROLMENT_KEY).distinct()
-    lengths = bounded_broadcast(
-        courses.groupBy("code_module", "code_presentation").agg(F.max("module_presentation_length").alias("_len")),
-        max_broadcast_rows)
+    lengths = courses.groupBy("code_module", "code_presentation").agg(
+        F.max("module_presentation_length").alias("_len"))
     withdrawals = reg.where(F.col("date_unregistration").isNotNull()).groupBy(*ENROLMENT_KEY).agg(
         F.max("date_unregistration").alias("_unreg"))
-    deadlines = bounded_broadcast(assess.dropDuplicates(["id_assessment"]).select(
-        "id_assessment", "code_module", "code_presentation", F.col("date").alias("_deadline")), max_broadcast_rows)
+    deadlines = assess.dropDuplicates(["id_assessment"]).select(
+        "id_assessment", "code_module", "code_presentation", F.col("date").alias("_deadline"))
 
     known_subs = subs.join(deadlines, "id_assessment", "inner")
     # The log is reduced to (enrolment, day) counts, combined map side, before any

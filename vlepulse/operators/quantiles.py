@@ -22,8 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from vlepulse.operators.common import bounded_broadcast
-
 _V = "_v"
 
 
@@ -39,17 +37,19 @@ def value_frequencies(long: DataFrame, keys: list[str], value: str) -> DataFrame
 
 
 def ranked_values(freq: DataFrame, keys: list[str], buckets: int = 16, accuracy: int = 1000,
-                  max_groups: int = 100_000, extra: list[str] | None = None) -> DataFrame:
+                  few_groups: bool = False, extra: list[str] | None = None) -> DataFrame:
     """Give every distinct value its exact rank range [_start, _end) within its group, plus ``_n``.
 
     ``freq`` holds ``keys``, the value ``_v`` and its weight ``_cnt``; ``extra``
-    columns are carried through unchanged.
+    columns are carried through unchanged. With ``few_groups`` the caller vouches that
+    the number of groups does not grow with the data (one per named column, say); then
+    the boundaries are broadcast, else Spark picks the join.
     """
     extra = extra or []
     inner = [i / buckets for i in range(1, buckets)]
     bounds = freq.groupBy(*keys).agg(
         F.percentile_approx(_V, inner, accuracy).alias("_bounds"))
-    bucketed = freq.join(bounded_broadcast(bounds, max_groups), keys, "inner").select(
+    bucketed = freq.join(F.broadcast(bounds) if few_groups else bounds, keys, "inner").select(
         *keys, _V, "_cnt", *extra, F.size(F.filter("_bounds", lambda b: b < F.col(_V))).alias("_bucket"))
     sizes = bucketed.groupBy(*keys, "_bucket").agg(F.sum("_cnt").alias("_bc"))
     by_bucket = Window.partitionBy(*keys).orderBy("_bucket")
@@ -61,16 +61,16 @@ def ranked_values(freq: DataFrame, keys: list[str], buckets: int = 16, accuracy:
     )
     within = Window.partitionBy(*keys, "_bucket").orderBy(_V).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    joined = bucketed.join(bounded_broadcast(offsets, max_groups * buckets), [*keys, "_bucket"], "inner")
+    joined = bucketed.join(offsets, [*keys, "_bucket"], "inner")
     end = F.col("_off") + F.sum("_cnt").over(within)
     return joined.select(*keys, _V, "_cnt", *extra, "_n", (end - F.col("_cnt")).alias("_start"),
                          end.alias("_end"))
 
 
 def exact_quantiles(long: DataFrame, keys: list[str], value: str, probs: list[float], buckets: int = 16,
-                    max_groups: int = 100_000) -> DataFrame:
+                    few_groups: bool = False) -> DataFrame:
     """Per group: ``n`` (non-null values) and one column ``q_<p>`` per probability, exactly interpolated."""
-    ranked = ranked_values(value_frequencies(long, keys, value), keys, buckets, max_groups=max_groups)
+    ranked = ranked_values(value_frequencies(long, keys, value), keys, buckets, few_groups=few_groups)
     n = F.col("_n")
     aggs = [F.first("_n").alias("n")]
     for p in probs:
@@ -115,18 +115,18 @@ def quantile_column(p: float) -> str:
 
 
 def box_stats(long: DataFrame, keys: list[str], value: str, exact: bool = True, buckets: int = 16,
-              accuracy: int = 10000, max_groups: int = 100_000) -> DataFrame:
+              accuracy: int = 10000, few_groups: bool = False) -> DataFrame:
     """Box statistics per group: quartiles, whiskers at the furthest data points within 1.5 IQR, outliers.
 
     ``whisker_low`` is the smallest value >= q1 - 1.5 IQR, ``whisker_high`` the
     largest value <= q3 + 1.5 IQR; ``n_outliers`` counts values outside them.
     Quartiles are exact (interpolated) or approximate; whiskers and counts are
-    always exact, taken over the distinct-value table against the broadcast
+    always exact, taken over the distinct-value table against the
     quartiles.
     """
     probs = [0.25, 0.5, 0.75]
     if exact:
-        quart = exact_quantiles(long, keys, value, probs, buckets, max_groups)
+        quart = exact_quantiles(long, keys, value, probs, buckets, few_groups)
     else:
         quart = approx_quantiles(long, keys, value, probs, accuracy)
     q1, q2, q3 = (quantile_column(p) for p in probs)
@@ -134,7 +134,7 @@ def box_stats(long: DataFrame, keys: list[str], value: str, exact: bool = True,
     fences = quart.select(*keys, (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_low_fence"),
                           (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_high_fence"))
     freq = value_frequencies(long, keys, value)
-    scored = freq.join(bounded_broadcast(fences, max_groups), keys, "inner")
+    scored = freq.join(F.broadcast(fences) if few_groups else fences, keys, "inner")
     v = F.col(_V)
     whiskers = scored.groupBy(*keys).agg(
         F.min(F.when(v >= F.col("_low_fence"), v)).alias("whisker_low"),

@@ -10,14 +10,11 @@ and rows are ranked only within their bucket, all buckets in parallel.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from vlepulse.functions.columns import uniform_hash
-from vlepulse.operators.common import bounded_broadcast
 
 
 def hash_rank(df: DataFrame, key: list[str], seed: str, classes: list[str] | None = None,
@@ -35,8 +32,7 @@ def hash_rank(df: DataFrame, key: list[str], seed: str, classes: list[str] | Non
         .alias("_off"),
         F.sum("_bn").over(whole).alias("_class_n"),
     )
-    max_rows = (1 << bucket_bits) * 10_000
-    joined = staged.join(bounded_broadcast(offsets, max_rows), [*classes, "_bucket"], "inner")
+    joined = staged.join(offsets, [*classes, "_bucket"], "inner")
     within = Window.partitionBy(*classes, "_bucket").orderBy("_h", *key)
     return joined.withColumn("_rank", F.col("_off") + F.row_number().over(within) - 1).drop("_h", "_bucket", "_off")
 
@@ -57,7 +53,3 @@ def stratified_folds(df: DataFrame, key: list[str], label: str, k: int = 5, seed
 def uniform_sample(df: DataFrame, key: list[str], n: int, seed: str = "sample") -> DataFrame:
     """min(n, rows) distinct rows drawn uniformly without replacement, repeatably for a seed."""
     return hash_rank(df, key, seed).where(F.col("_rank") < n).drop("_rank", "_class_n")
-
-
-def exact_test_rows(n: int, test_fraction: float = 0.2) -> int:
-    return math.ceil(test_fraction * n)

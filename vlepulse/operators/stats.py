@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vlepulse.functions.columns import binarize, lenient_number
-from vlepulse.operators.common import bounded_broadcast, collect_bounded, unpivot_columns
+from vlepulse.operators.common import unpivot_columns
 from vlepulse.operators.quantiles import box_stats
 
 
@@ -31,8 +31,7 @@ def histogram(df: DataFrame, columns: list[str], bins: int = 10) -> DataFrame:
         F.when(F.col("lo") == F.col("hi"), F.col("lo") - 0.5).otherwise(F.col("lo")).alias("lo"),
         F.when(F.col("lo") == F.col("hi"), F.col("hi") + 0.5).otherwise(F.col("hi")).alias("hi"),
     ).withColumn("w", (F.col("hi") - F.col("lo")) / bins)
-    ranges = bounded_broadcast(ranges, max(len(columns), 1))
-    binned = long.join(ranges, "column_name").select(
+    binned = long.join(F.broadcast(ranges), "column_name").select(  # one range per column
         "column_name",
         F.least(F.lit(bins - 1), F.floor((F.col("value") - F.col("lo")) / F.col("w")).cast("int")).alias("bin"))
     counts = binned.groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("count"))
@@ -57,7 +56,7 @@ def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     return counts.select("column_name", "value", "n", F.row_number().over(w).cast("int").alias("rank"))
 
 
-def crosstab_share(df: DataFrame, columns: list[str], outcome: str, max_outcomes: int = 1000) -> DataFrame:
+def crosstab_share(df: DataFrame, columns: list[str], outcome: str) -> DataFrame:
     """Share of each outcome within each level of each column, empty pairs kept with 0.
 
     One row per (column, level, outcome) for every non-null level and every
@@ -67,13 +66,10 @@ def crosstab_share(df: DataFrame, columns: list[str], outcome: str, max_outcomes
     long = base.select(F.col(outcome).alias("_y"), *[F.col(c).cast("string").alias(c) for c in columns]).unpivot(
         ["_y"], columns, "column_name", "value").where(F.col("value").isNotNull())
     counts = long.groupBy("column_name", "value", "_y").agg(F.count(F.lit(1)).alias("n"))
-    # The outcome labels are fitted state (a short list); every level is expanded
-    # over them by a generator, so empty pairs appear without any join of pairs.
-    labels = [r[0] for r in collect_bounded(base.select(F.col(outcome).cast("string")).distinct(),
-                                            max_outcomes, "outcome labels")]
+    # Every level is expanded over the outcomes of the whole table, so empty pairs appear.
+    outcomes = base.agg(F.collect_set(F.col(outcome).cast("string")).alias("outcomes")).scalar()
     levels = counts.select("column_name", "value").distinct()
-    grid = levels.select("column_name", "value",
-                         F.explode(F.array(*[F.lit(v) for v in sorted(labels)])).alias("_y"))
+    grid = levels.withColumn("outcomes", outcomes).select("column_name", "value", F.explode("outcomes").alias("_y"))
     full = grid.join(counts, ["column_name", "value", "_y"], "left").withColumn(
         "n", F.coalesce(F.col("n"), F.lit(0)).cast("bigint"))
     from pyspark.sql.window import Window

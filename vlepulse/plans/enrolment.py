@@ -83,11 +83,10 @@ class CleanResult:
 
     def box_report(self, exact: bool = True) -> DataFrame:
         """Box statistics of every capped column before ('raw') and after ('capped') capping."""
-        cols = [r["column_name"] for r in self.caps.select("column_name").collect()]
+        cols = capped_columns(self.deduplicated)
         raw = unpivot_columns(self.deduplicated, [], cols).withColumn("stage", F.lit("raw"))
         capped = unpivot_columns(self.table, [], cols).withColumn("stage", F.lit("capped"))
-        stats = box_stats(raw.unionByName(capped), ["stage", "column_name"], "value", exact=exact,
-                          max_groups=2 * max(len(cols), 1))
+        stats = box_stats(raw.unionByName(capped), ["stage", "column_name"], "value", exact=exact, few_groups=True)
         return stats.select("stage", "column_name", "q1", "median", "q3", "whisker_low", "whisker_high",
                             "n_outliers", "n")
 
@@ -164,6 +163,11 @@ class EnrolmentBuild:
     readable: DataFrame
     encoded: Encoded
 
+    def release(self) -> None:
+        """Drop the tables that the build keeps in memory and on disk."""
+        self.master.unpersist()
+        self.cleaned.deduplicated.unpersist()
+
 
 def build_all(tables: dict[str, DataFrame], exact: bool = True) -> EnrolmentBuild:
     """Master, cleaned, readable and encoded tables in one lazy chain."""

@@ -3,7 +3,8 @@
 Artifacts live in one work folder under the shared checkpoint folder: the
 grid table (which records the best setting), the fitted model, the prediction
 table and the explanations. Later steps reuse what earlier steps stored, so
-scoring or explaining never re-tunes when a tuned model already exists.
+scoring or explaining never re-tunes when a tuned model already exists. What a
+lost run left half-written is made again.
 """
 
 from __future__ import annotations
@@ -21,10 +22,9 @@ from vlepulse.ml.shapley import explain_forest
 from vlepulse.ml.trees import node_table
 from vlepulse.operators.metrics import classification_metrics
 from vlepulse.operators.sampling import holdout_flags, stratified_folds, uniform_sample
-from vlepulse.plans.enrolment import build_all, classifier_features
 from vlepulse.schemas import CLASSIFIER_FEATURES, ENROLMENT_KEY
 from vlepulse.session import work_path
-from vlepulse.sources.tables import read_catalog, write_table
+from vlepulse.sources.tables import is_finished, write_table
 
 SAMPLE_ROWS = 1500
 HOLDOUT_SEED = "101"
@@ -32,32 +32,18 @@ FOLD_SEED = "folds"
 SAMPLE_SEED = "explain"
 
 
-def workdir_for(spark: SparkSession, source_root: str) -> str:
-    """The outcome work folder for one set of raw tables."""
-    digest = hashlib.md5(source_root.rstrip("/").encode()).hexdigest()[:12]
+def workdir_for(spark: SparkSession, source_root: str, version: str) -> str:
+    """The outcome work folder for one state (``version``) of one set of raw tables."""
+    digest = hashlib.md5(f"{source_root.rstrip('/')} {version}".encode()).hexdigest()[:12]
     return work_path(spark, f"outcome-{digest}")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 @dataclass
 class OutcomeJob:
     spark: SparkSession
     features: DataFrame   # enrolment key, 13 more features, dv
     work: str
 
-    @classmethod
-    def from_tables(cls, spark: SparkSession, source_root: str, work: str | None = None) -> "OutcomeJob":
-        build = build_all(read_catalog(spark, source_root))
-        # The model input is small (one row per enrolment) and feeds many fits: cut its lineage once.
-        features = rf.stable_input(classifier_features(build.encoded.table))
-        return cls(spark, features, work or workdir_for(spark, source_root))
-
     # ---- splits -------------------------------------------------------------------------------
     def folds(self, k: int = 5) -> DataFrame:
         return stratified_folds(self.features, ENROLMENT_KEY, "dv", k, FOLD_SEED)
@@ -79,7 +65,7 @@ class OutcomeJob:
 
     def grid_table(self) -> DataFrame:
         path = f"{self.work}/grid"
-        return self.spark.read.parquet(path) if _exists(self.spark, path) else self.tune()
+        return self.spark.read.parquet(path) if is_finished(self.spark, path) else self.tune()
 
     def best_setting(self) -> dict:
         row = self.grid_table().where("is_best").first()
@@ -101,13 +87,13 @@ class OutcomeJob:
 
     def model(self) -> RandomForestClassificationModel:
         path = f"{self.work}/model"
-        if _exists(self.spark, path):
+        if is_finished(self.spark, f"{path}/metadata"):  # the part written last
             return RandomForestClassificationModel.load(path)
         return self.fit()
 
     def predictions(self) -> DataFrame:
         path = f"{self.work}/predictions"
-        if not (_exists(self.spark, path) and _exists(self.spark, f"{self.work}/model")):
+        if not is_finished(self.spark, path):
             self.fit()
         return self.spark.read.parquet(path).select(*ENROLMENT_KEY, "y_test", "y_pred", "probability")
 

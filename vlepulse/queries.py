@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vlepulse.ml.forest import stable_input
 from vlepulse.operators import activity, approx, cleaning, metrics, profiling, stats
 from vlepulse.operators.encoding import one_hot
 from vlepulse.plans import eda as eda_plan
@@ -18,14 +19,14 @@ from vlepulse.plans import score as S
 from vlepulse.plans.outcome import OutcomeJob, local_waterfall, top_features, workdir_for
 from vlepulse.schemas import ENROLMENT_KEY, EXPLORED_CATEGORICAL, EXPLORED_NUMERIC, OUTCOME
 from vlepulse.session import fresh_work_path
-from vlepulse.sources.tables import read_catalog, write_table
+from vlepulse.sources.tables import catalog_version, is_finished, read_catalog, write_table
 
 _BUILDS: dict = {}
 _JOBS: dict = {}
 
 
 def reset() -> None:
-    """Forget memoised builds (their cached tables stay until the session clears its cache)."""
+    """Forget builds kept in this session (their cached tables stay until the session clears its cache)."""
     _BUILDS.clear()
     _JOBS.clear()
 
@@ -35,21 +36,27 @@ def tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def build(spark: SparkSession, root: str) -> E.EnrolmentBuild:
-    key = (id(spark), root)
-    if key not in _BUILDS:
-        _BUILDS[key] = E.build_all(tables(spark, root))
-    return _BUILDS[key]
+    """The enrolment build of the tables as they are now; kept until they change."""
+    key, version = (id(spark), root), catalog_version(spark, root)
+    known, made = _BUILDS.get(key, (None, None))
+    if known != version:
+        if made is not None:
+            made.release()
+        made = E.build_all(tables(spark, root))
+        _BUILDS[key] = version, made
+    return made
 
 
 def outcome_job(spark: SparkSession, root: str) -> OutcomeJob:
-    key = (id(spark), root)
-    if key not in _JOBS:
-        b = build(spark, root)
-        from vlepulse.ml.forest import stable_input
-
-        _JOBS[key] = OutcomeJob(spark, stable_input(E.classifier_features(b.encoded.table)),
-                                workdir_for(spark, root))
-    return _JOBS[key]
+    """The classifier's job on the tables as they are now; kept until they change."""
+    key, work = (id(spark), root), workdir_for(spark, root, catalog_version(spark, root))
+    job = _JOBS.get(key)
+    if job is None or job.work != work:
+        if job is not None:
+            job.features.unpersist()
+        job = OutcomeJob(spark, stable_input(E.classifier_features(build(spark, root).encoded.table)), work)
+        _JOBS[key] = job
+    return job
 
 
 # ---- click-log rollups --------------------------------------------------------------------------
@@ -275,7 +282,7 @@ def outcome_model_report(spark: SparkSession, root: str) -> DataFrame:
     job = outcome_job(spark, root)
     report = job.report()
     write_table(report, f"{job.work}/report")
-    if not _exists(spark, f"{job.work}/shapley"):
+    if not is_finished(spark, f"{job.work}/shapley"):
         job.explain()
     return spark.read.parquet(f"{job.work}/report")
 
@@ -286,16 +293,10 @@ def batch_scoring(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{job.work}/scores")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    from vlepulse.streaming.keyed_log import has_batches
-
-    return has_batches(spark, path)
-
-
 def shapley_values(spark: SparkSession, root: str) -> DataFrame:
     job = outcome_job(spark, root)
     path = f"{job.work}/shapley"
-    return spark.read.parquet(path) if _exists(spark, path) else job.explain()
+    return spark.read.parquet(path) if is_finished(spark, path) else job.explain()
 
 
 def shapley_local_waterfall(spark: SparkSession, root: str) -> DataFrame:
@@ -307,15 +308,14 @@ def shapley_top_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_regressor(spark: SparkSession, root: str) -> DataFrame:
-    work = workdir_for(spark, root)
+    work = workdir_for(spark, root, catalog_version(spark, root))
     return S.fit_score_regressor(spark, score_model_table(spark, root), work)
 
 
 def score_model_report(spark: SparkSession, root: str) -> DataFrame:
-    work = workdir_for(spark, root)
+    work = workdir_for(spark, root, catalog_version(spark, root))
     path = f"{work}/score_predictions"
-    preds = spark.read.parquet(path) if _exists(spark, path) and _exists(spark, f"{work}/score_model") \
-        else score_regressor(spark, root)
+    preds = spark.read.parquet(path) if is_finished(spark, path) else score_regressor(spark, root)
     return stored(S.score_report(spark, preds, work), "score_model_report")
 
 

@@ -7,12 +7,10 @@ schema is declared, so column types never depend on the data.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vlepulse.schemas import RAW_TABLES, raw_schema
 
-# Field values read as null from CSV exports.
-CSV_NULL_TOKENS = ["", "NA", "NaN", "null"]
-
 
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{name}.{fmt}"
@@ -41,11 +39,28 @@ def read_catalog(spark: SparkSession, root: str, names: list[str] | None = None,
     return {name: read_raw(spark, root, name, fmt) for name in (names or RAW_TABLES)}
 
 
+def catalog_version(spark: SparkSession, root: str) -> str:
+    """A short text that changes whenever a file of the raw tables in ``root`` is added, replaced or removed.
+
+    Spark lists the files with their sizes and times; their contents are not read.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .load([table_path(root, name) for name in RAW_TABLES]))
+    found = files.agg(F.count("*").alias("n"), F.sum("length").alias("size"),
+                      F.bit_xor(F.xxhash64("path", "modificationTime", "length")).alias("hash")).first()
+    return f"{found['n']}-{found['size']}-{found['hash'] & (2 ** 64 - 1):x}"
+
+
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether a table at ``path`` was written to its end: Spark marks it so with its last step."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
                 partition_by: list[str] | None = None) -> None:
     """Write a result table. CSV output gets a header and has array columns turned into JSON text."""
     if fmt == "csv":
-        from pyspark.sql import functions as F
         from pyspark.sql import types as T
 
         cols = [

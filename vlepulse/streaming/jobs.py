@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vlepulse.operators.activity import daily_activity, pivot_daily, site_types, typed_clicks
-from vlepulse.operators.common import bounded_broadcast
 from vlepulse.schemas import ACTIVITY_TYPES, ENROLMENT_KEY, PRESENTATION_KEY, SITE_KEY, per_type_columns, raw_schema
 from vlepulse.streaming import keyed_log
 
@@ -41,8 +40,8 @@ def _run(stream: DataFrame, sink, checkpoint: str, output_mode: str = "append")
 def ingest_clicks(spark: SparkSession, source: str, sites: DataFrame, out: str, checkpoint: str,
                   files_per_batch: int = 1) -> None:
     """Append typed rows (with activity type) to ``out/typed`` and unknown-site rows to ``out/quarantine``."""
-    kinds = bounded_broadcast(site_types(sites))
-    keys = bounded_broadcast(sites.select(*SITE_KEY).distinct())
+    kinds = site_types(sites)
+    keys = sites.select(*SITE_KEY).distinct()
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -65,7 +64,7 @@ def stream_activity_features(spark: SparkSession, source: str, sites: DataFrame,
                              files_per_batch: int = 1, types: list[str] | None = None) -> None:
     """Keep ``out/features`` current: each batch rewrites the feature rows of the enrolments it touched."""
     types = ACTIVITY_TYPES if types is None else types
-    kinds = bounded_broadcast(site_types(sites))
+    kinds = site_types(sites)
     typed = click_stream(spark, source, files_per_batch).join(kinds, SITE_KEY, "inner")
     daily = daily_activity(typed, ENROLMENT_KEY)
 
