@@ -73,7 +73,7 @@ def grouped_probability_auc(df: DataFrame, y: str, score: str, keys: list[str],
 
 def probability_auc(df: DataFrame, y: str, score: str, buckets: int = 64) -> DataFrame:
     """Exact ROC AUC of ``score`` against binary ``y`` over the whole table: one row (n_pos, n_neg, auc)."""
-    ranked = _auc_terms(df.withColumn("_g", F.lit(0)), y, score, ["_g"], buckets, 1)
+    ranked = _auc_terms(df.withColumn("_g", F.lit(0)), y, score, ["_g"], buckets)
     return _auc_select(ranked.agg(*_auc_aggs()), [])
 
 
