@@ -28,3 +28,16 @@ def test_likeness_is_that_of_the_paragraph_sets(spark):
         if r["first"] is not None:  # a small table either tells the truth or fails
             assert tuple(r["first"]) == (len(a - b), len(b - a))
         assert r["first"] is not None or len(a ^ b) > 10
+
+
+def test_half_edited_single_lines_stay_alike(spark):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefghij", k=rng.randint(2, 7)))
+    texts = [" ".join(word() for _ in range(size)) for size in (12, 30, 100, 700) for _ in range(10)]
+    texts += [" ".join([word()] * size) for size in (30, 900)]
+    half = lambda text, other: text[:len(text) // 2 + 1] + other[:len(text) // 2]
+    rows = [(i, t, half(t, texts[i - 1]), texts[i - 1]) for i, t in enumerate(texts)]
+    digests = [paragraph_digests(F.col(c)) for c in ("text", "edited", "other")]
+    out = spark.createDataFrame(rows, "id int, text string, edited string, other string").select(
+        "id", likeness(digests[0], digests[1]).alias("edited"), likeness(digests[0], digests[2]).alias("other")).collect()
+    assert min(r.edited for r in out) > 0.1 and max(r.other for r in out) < 0.05

@@ -1,4 +1,4 @@
-"""Fingerprints of documents as invertible Bloom lookup tables of their paragraphs."""
+"""Fingerprints of documents as invertible Bloom lookup tables of their passages."""
 
 from __future__ import annotations
 
@@ -6,16 +6,30 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, functions as F
 
-#: Cells of the fingerprint that is kept, then of the tables tried in turn when two documents are compared.
+#: Cells of the fingerprint that is kept.
 CELLS = 16
-SIZES = (32, 128, 512, 2048)
+#: Lines are cut before words whose hash is a multiple of this, and at these word counts from their start.
+CUT, FIRST_CUTS = 12, tuple(4 ** i for i in range(1, 13))
+#: A comparison starts with so many cells for each passage of the two documents; later ones have twice and eight times as many.
+ROOM, LARGER = 1.5, (1, 2, 8)
+#: Bits of a digest that can place it in each of the three parts of a table, and steps of peeling at most.
+PLACE_BITS, STEPS = 20, 36
 _CELL = "struct<n: int, key: bigint, mark: bigint>"
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Distinct 64-bit digests of the lines of a text; a null text counts as empty."""
+    """Distinct 64-bit digests of the passages of a text; a null text counts as empty.
+
+    Passages end with their line and before words chosen by their own hash, so an edit changes only the passages that
+    it touches. The cuts near the start give short and monotonous lines passages, too.
+    """
+    def passages(line: Column) -> Column:
+        words = F.transform(F.split(line, " "), lambda word, i: F.when(
+            (i > 0) & ((F.pmod(F.xxhash64(word), F.lit(CUT)) == 0) | i.isin(*FIRST_CUTS)), F.concat(F.lit("\n"), word)).otherwise(word))
+        return F.split(F.array_join(words, " "), " \n")
+
     lines = F.split(F.coalesce(text, F.lit("")), "\n")
-    return F.array_sort(F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line))))
+    return F.array_sort(F.array_distinct(F.transform(F.flatten(F.transform(lines, passages)), lambda part: F.xxhash64(part))))
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -27,78 +41,99 @@ def _mark(key: Column) -> Column:
     return F.xxhash64(key, F.lit("mark"))
 
 
-def _place(key: Column, part: int, cells: int) -> Column:
-    """The cell of a key in one of three parts of the table."""
-    sizes = [cells // 3, cells // 3, cells - 2 * (cells // 3)]
-    return (F.pmod(F.shiftright(F.xxhash64(key, F.lit(cells)), 20 * part), F.lit(sizes[part])) + sum(sizes[:part])).cast("int")
+def _cell(n: Column, key: Column, mark: Column) -> Column:
+    return F.struct(n.alias("n"), key.alias("key"), mark.alias("mark")).cast(_CELL)
 
 
-def _items(digests: Column, cells: int, sign: int) -> Column:
-    return F.transform(digests, lambda key: F.struct(
-        F.lit(sign).alias("n"), key.alias("key"), _mark(key).alias("mark"),
-        F.array(*[_place(key, part, cells) for part in range(3)]).alias("at")))
+def _empty() -> Column:
+    return _cell(*[F.lit(0)] * 3)
 
 
-def _table(items: Column, cells: int) -> Column:
-    """Cells that each sum up the items placed there: their signed number and the xor of their keys and marks."""
-    empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("key"), F.lit(0).cast("long").alias("mark")).cast(_CELL)
+def _less(cell: Column, other: Column) -> Column:
+    """What stays of a cell without what another holds: numbers are subtracted, keys and marks cancel out by xor."""
+    return _cell(cell["n"] - other["n"], cell["key"].bitwiseXOR(other["key"]), cell["mark"].bitwiseXOR(other["mark"]))
 
-    def cell(i: Column) -> Column:
-        return F.aggregate(F.filter(items, lambda x: F.array_contains(x["at"], i)), empty, lambda total, x: F.struct(
-            (total["n"] + x["n"]).alias("n"), total["key"].bitwiseXOR(x["key"]).alias("key"),
-            total["mark"].bitwiseXOR(x["mark"]).alias("mark")).cast(_CELL))
 
-    return F.transform(F.sequence(F.lit(0), F.lit(cells - 1)), cell)
+def _dealt(items: Column, part: Column, bits: Column, key: Callable[[Column], Column] = lambda x: x) -> Column:
+    """The items of each of the ``2 ** bits`` cells of a part, halved bit by bit so that large tables stay cheap."""
+    masks = F.array(*[F.array(*[F.lit(1 << (PLACE_BITS * p + b)).cast("long") for b in reversed(range(PLACE_BITS))]) for p in range(3)])
+    return F.aggregate(F.slice(F.get(masks, part), -bits, bits), F.array(items), lambda lists, mask: F.flatten(
+        F.transform(lists, lambda some: F.when(F.size(some) == 0, F.array(some, some)).otherwise(F.array(
+            F.filter(some, lambda x: key(x).bitwiseAND(mask) == 0), F.filter(some, lambda x: key(x).bitwiseAND(mask) != 0))))))
 
 
-def fingerprint(digests: Column) -> Column:
-    """The table of a document's paragraphs as text: number, keys and marks of each cell in hexadecimal."""
-    return F.array_join(F.transform(_with(_items(digests, CELLS, 1), lambda items: _table(items, CELLS)), lambda c: F.concat(
-        F.hex(c["n"]), F.lit("."), F.hex(c["key"].bitwiseXOR(c["mark"])))), "-")
+def _table(digests: Column, bits: Column) -> Column:
+    """Three parts of ``2 ** bits`` cells; each digest lies in one cell of each part."""
+    def cell(keys: Column) -> Column:
+        def xor(of: Callable[[Column], Column]) -> Column:
+            return F.aggregate(keys, F.lit(0).cast("long"), lambda total, key: total.bitwiseXOR(of(key)))
 
+        return F.when(F.size(keys) == 0, _empty()).otherwise(_cell(F.size(keys), xor(lambda key: key), xor(_mark)))
 
-def _differences(left: Column, right: Column, cells: int) -> Column:
-    """How many paragraphs only the left and only the right document has; null if the table was too small to tell.
+    return F.transform(F.array(*map(F.lit, range(3))), lambda part: F.transform(_dealt(digests, part, bits), cell))
+
+
+def _subtracted(left: Column, right: Column) -> Column:
+    return F.zip_with(left, right, lambda a, b: F.zip_with(a, b, _less))
 
-    Subtracting one table from the other leaves the differing paragraphs. A cell with just one of them shows its
-    digest, which is then taken out of its other cells, until nothing is left.
-    """
-    items = F.concat(_items(left, cells, 1), _items(right, cells, -1))
-    start = F.struct(_with(items, lambda each: _table(each, cells)).alias("cells"), F.lit(0).alias("left"), F.lit(0).alias("right"),
-                     F.lit(True).alias("going"))
 
+def _peeled(table: Column, bits: Column) -> Column:
+    """The items of a table, or null if it is too full to tell.
+
+    A cell with a single item shows it; each step takes such items of one part out of the other two.
+    """
     def pure(c: Column) -> Column:
         return (F.abs(c["n"]) == 1) & (c["mark"] == _mark(c["key"]))
 
-    def peel(state: Column, _: Column) -> Column:
-        found = F.transform(F.slice(F.filter(state["cells"], pure), 1, 1), lambda c: F.struct(
-            c["n"].alias("n"), c["key"].alias("key"), c["mark"].alias("mark"),
-            F.array(*[_place(c["key"], part, cells) for part in range(3)]).alias("at")))
-        without = F.transform(found, lambda x: F.struct(
-            F.transform(state["cells"], lambda c, i: F.when(F.array_contains(x["at"], i), F.struct(
-                (c["n"] - x["n"]).alias("n"), c["key"].bitwiseXOR(x["key"]).alias("key"),
-                c["mark"].bitwiseXOR(x["mark"]).alias("mark")).cast(_CELL)).otherwise(c)).alias("cells"),
-            (state["left"] + (x["n"] == 1).cast("int")).alias("left"),
-            (state["right"] + (x["n"] == -1).cast("int")).alias("right"), F.lit(True).alias("going")))
-        stopped = F.struct(state["cells"].alias("cells"), state["left"].alias("left"), state["right"].alias("right"),
-                           F.lit(False).alias("going"))
-        return F.when(state["going"], F.coalesce(F.get(without, F.lit(0)), stopped)).otherwise(state)
+    def step(state: Column, t: Column) -> Column:
+        own, others = state["parts"][0], [state["parts"][1], state["parts"][2]]
+
+        def taken(found: Column) -> Column:
+            dealt = [_dealt(found, F.pmod(t + i, F.lit(3)), bits, lambda x: x["key"]) for i in (1, 2)]
+            left = [F.zip_with(cells, lists, lambda c, some: F.when(F.size(some) == 0, c).otherwise(F.aggregate(some, c, _less)))
+                    for cells, lists in zip(others, dealt)]
+            rest = F.transform(own, lambda c: F.when(pure(c), _empty()).otherwise(c))
+            some = F.size(found) > 0
+            return F.struct(F.when(some, F.array(*left, rest)).otherwise(F.array(*others, own)).alias("parts"),
+                            F.concat(state["found"], found).alias("found"),
+                            F.when(some, 0).otherwise(state["idle"] + 1).alias("idle"))
+
+        return F.when(state["idle"] < 3, _with(F.filter(own, pure), taken)).otherwise(state)
 
     def result(state: Column) -> Column:
-        left_over = F.exists(state["cells"], lambda c: (c["n"] != 0) | (c["key"] != 0))
-        return F.when(~left_over, F.struct(state["left"].alias("left"), state["right"].alias("right")))
+        return F.when(~F.exists(F.flatten(state["parts"]), lambda c: (c["n"] != 0) | (c["key"] != 0)), state["found"])
+
+    start = F.struct(table.alias("parts"), F.array().cast(f"array<{_CELL}>").alias("found"), F.lit(0).alias("idle"))
+    return F.aggregate(F.sequence(F.lit(0), F.lit(STEPS - 1)), start, step, result)
+
+
+def _bits(cells: Column) -> Column:
+    """For tables of at least so many cells."""
+    return F.least(F.greatest(F.ceil(F.log2(cells / 3)), F.lit(2)), F.lit(PLACE_BITS)).cast("int")
+
+
+def fingerprint(digests: Column) -> Column:
+    """The table of a document's passages as text: number, keys and marks of each cell in hexadecimal."""
+    cells = F.flatten(_table(digests, _bits(F.lit(CELLS))))
+    return F.array_join(F.transform(cells, lambda c: F.concat(
+        F.hex(c["n"]), F.lit("."), F.hex(c["key"].bitwiseXOR(c["mark"])))), "-")
+
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(cells)), start, peel, result)
+def _differences(left: Column, right: Column, cells: Column | int) -> Column:
+    """How many passages only the left and only the right document has; null if the table was too small to tell."""
+    found = _with(_bits(F.lit(cells)), lambda bits: _peeled(_subtracted(_table(left, bits), _table(right, bits)), bits))
+    return _with(found, lambda some: F.when(some.isNotNull(), F.struct(
+        F.size(F.filter(some, lambda x: x["n"] == 1)).alias("left"), F.size(F.filter(some, lambda x: x["n"] == -1)).alias("right"))))
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """Shared paragraphs of two documents as a part of all of theirs, from 0 to 1, given their digests.
+    """Shared passages of two documents as a part of all of theirs, from 0 to 1, given their digests.
 
-    The tables of both are subtracted and peeled; if that fails, larger tables follow. Pairs that differ in more
-    paragraphs than the largest table can tell apart are compared by their whole lists.
+    The tables of both are subtracted and peeled; if that fails, larger tables follow. Should all fail, the whole lists
+    are compared.
     """
     lists = F.struct(F.size(F.array_except(left, right)).alias("left"), F.size(F.array_except(right, left)).alias("right"))
-    attempts = [F.when(F.abs(F.size(left) - F.size(right)) <= cells, _differences(left, right, cells)) for cells in SIZES]
+    attempts = [_differences(left, right, (F.size(left) + F.size(right)) * ROOM * more) for more in LARGER]
     only = F.when(left == right, F.struct(F.lit(0).alias("left"), F.lit(0).alias("right"))).otherwise(
         F.coalesce(*attempts, lists))
     return _with(only, lambda d: (F.size(left) - d["left"]) / (F.size(left) + d["right"]))
