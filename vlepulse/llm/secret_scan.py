@@ -25,9 +25,12 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 NAMES = ("password", "passwd", "secret", "token", "api")
 
 #: Base64 that can start a DER sequence or a length-prefixed key, then hex that can start a DER sequence.
-ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])(?:M[A-P]|AAAA|b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/_-]{22,}={0,2}"
+ENCODED = re.compile(r"(?:(?<![A-Za-z0-9+/_-])|(?<=\\[nr]))(?:M[A-P]|AAAA|b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/_-]{22,}={0,2}"
                      r"|(?<![0-9A-Fa-f])30[0-9A-Fa-f]{46,}")
-ARMOURED = re.compile(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END [A-Z ]{0,20}PRIVATE KEY-----")
+#: Line ends inside keys, also written as a backslash and a letter, and a further line of an encoded key.
+BREAK = r"(?:\s|\\+[nr])"
+NEXT_LINE = re.compile(BREAK + r"+([A-Za-z0-9+/_-]+={0,2})")
+ARMOURED = re.compile(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----((?:[A-Za-z0-9+/=]|" + BREAK + r")+)-----END [A-Z ]{0,20}PRIVATE KEY-----")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+")
 
 SPANS = ArrayType(StructType([StructField("kind", StringType()), StructField("start", LongType()),
@@ -36,7 +39,7 @@ SPANS = ArrayType(StructType([StructField("kind", StringType()), StructField("st
 
 def _decoded(text: str) -> bytes:
     """Bytes of a hex or base64 string in either alphabet, padded or not; empty if it is neither."""
-    text = re.sub(r"\s+", "", text)
+    text = re.sub(BREAK, "", text)
     try:
         if re.fullmatch("30[0-9A-Fa-f]+", text):
             return bytes.fromhex(text)
@@ -86,6 +89,41 @@ def is_private_key(data: bytes) -> bool:
     return tags[0] == 4 or len(tags) >= 5 and set(tags[:5]) == {2}
 
 
+def _key_size(data: bytes) -> int:
+    """Bytes of a private key by the lengths at its start, as far as ``data`` shows them; 0 if it starts otherwise."""
+    if data.startswith(b"openssh-key-v1\0"):
+        at = 15
+        for skipped in (0, 0, 0, 4, 0):  # the number of keys stands before the last two fields
+            at += skipped + 4 + int.from_bytes(data[at + skipped:at + skipped + 4], "big")
+        return at
+    wide = data[1] & 0x7F if data[1:2] >= b"\x80" else 0
+    if data[:1] != b"0" or wide > 4 or data[2 + wide:5 + wide] not in (b"\2\1\0", b"\2\1\1"):
+        return 0
+    return 2 + wide + (int.from_bytes(data[2:2 + wide], "big") if wide else data[1])
+
+
+def _encoded_keys(text: str) -> list[tuple[str, int, int]]:
+    """Spans of keys in base64 or hex, on one line or on several of one width, of which the last may be shorter."""
+    found, past = [], 0
+    for m in ENCODED.finditer(text):
+        if m.start() < past:
+            continue
+        end, lines, size = m.end(), [m[0]], len(m[0])
+        start, group, held = m[0], *((2, 1) if re.fullmatch("30[0-9A-Fa-f]+", m[0]) else (4, 3))
+        while len(lines[-1]) == len(m[0]) and size * held < group * _key_size(_decoded(start[:len(start) // group * group])):
+            more = NEXT_LINE.match(text, end)
+            if not more or len(more[1]) > len(m[0]):
+                break
+            lines.append(more[1])
+            end, size, start = more.end(), size + len(more[1]), (start + more[1])[:4096]
+        for past_key, key in ((end, "".join(lines)), (m.end(), m[0])):
+            if is_private_key(_decoded(key)):
+                found.append(("key", m.start(), past_key))
+                past = past_key
+                break
+    return found
+
+
 def is_signed_token(header: str, payload: str) -> bool:
     """Whether the first two parts of a dotted token decode to a header that names an algorithm and to an object."""
     try:
@@ -104,9 +142,11 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
     if "AKIA" in text:
         found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    found += [("key", *m.span()) for m in ENCODED.finditer(text) if is_private_key(_decoded(m[0]))]
+    keys = _encoded_keys(text)
     if "PRIVATE KEY-----" in text:
-        found += [("key", *m.span()) for m in ARMOURED.finditer(text) if is_private_key(_decoded(m[1]))]
+        armoured = [("key", *m.span()) for m in ARMOURED.finditer(text) if is_private_key(_decoded(m[1]))]
+        keys = armoured + [k for k in keys if not any(a[1] < k[1] < a[2] for a in armoured)]
+    found += keys
     if "eyJ" in text:
         found += [("token", *m.span()) for m in SIGNED.finditer(text) if is_signed_token(m[1], m[2])]
     order = (*WORDED, *CONFIRMED)
