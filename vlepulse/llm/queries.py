@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from . import (decontamination, importance_resampling, ngram_join, packing, secret_scan, sharding,
-               substring_dedup, toxicity)
+from . import (decontamination, exact_dedup, importance_resampling, ngram_join, packing, prefix_trie, secret_scan, sharding,
+               substring_dedup, toxicity, whitening)
+from .digests import id_list_digests
 
 TOKENIZER = "$TOKENIZER_DIR/word_bpe_49k.json"
 
@@ -82,3 +83,32 @@ def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat earlier passages, and a digest of the words that stay."""
     cut = substring_dedup.remove_repeated_passages(_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", _digest(F.col("kept_text")).alias("kept_sha256"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with the one that stands for all with the same text, white space aside."""
+    return exact_dedup.find_copies(_table(spark, folder, "documents"))
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame, shard_turns: int = prefix_trie.SHARD_TURNS) -> DataFrame:
+    """Every distinct beginning of the conversations, with a digest of the ids of those that end there."""
+    trie = prefix_trie.prefix_trie(turns, conversations, shard_turns=shard_turns)
+    ends = id_list_digests(trie.conversations, "ends_key", "conv_id").withColumnRenamed("sha256", "ends_sha256")
+    # Nodes where none ends get keys of their own, too short to match, so that they don't all meet in one task.
+    no_end = F.unhex(F.hex(F.xxhash64("conv_id", "depth")))
+    return trie.nodes.withColumn("ends_key", F.coalesce("ends_key", no_end)).join(ends, "ends_key", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("ends_sha256", _digest(F.lit(""))).alias("ends_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to 16 whitened components of each sound embedding, in steps of a 64th."""
+    steps = _table(spark, folder, "embeddings").select("vec_id", whitening.whole_steps(F.col("embedding"), 64, 1_000_000).alias("x"))
+    usable = whitening.one_length(steps, "x")
+    fitted = whitening.fit_whitening(usable, "x", components=16)
+    explained = F.array(*map(F.lit, fitted.explained.tolist())).cast("array<double>")
+    rows = whitening.apply_whitening(usable, "x", fitted).select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation",
+                       "whitened", F.get(explained, F.col("at")).alias("explained"),
+                       F.lit(fitted.identity_error).alias("identity_error"))
