@@ -1,8 +1,10 @@
 """Sequence packing: exact round trip of the ids, gapless sequences, few of them."""
 
 import os
+import random
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from vlepulse.llm import packing
@@ -13,12 +15,18 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 def test_word_wise_ids_equal_whole_text_ids():
     texts = ["", " ", "It's  A Café.\tÉtude, ... don't!!\n\nx.y 12,5 1.", "<|endoftext|> <|ENDOFTEXT|>A. b<|endoftext|>.",
-             "ΟΣ Σ. İx, é. \x1c a b   c ., ,. .", "Tion. tion, TION tion"]
+             "ΟΣ Σ. İx, é. \x1c a b   c ., ,. .", "Tion. tion, TION tion", "\u0958\u0916 ab \u0958.", "word…!! a's' 's", " 각 x²!"]
+    rng = random.Random(1)
+    texts += ["".join(rng.choices("aB' .,sStT1²é\u0301ÉΣσ<|>\n ー字…-_ ", k=rng.randint(0, 30))) for _ in range(3000)]
+    whole = [e.ids for e in Tokenizer.from_file(PATH).encode_batch(texts, add_special_tokens=False)]
     tokenizer = WordTokenizer(PATH)
-    for _ in range(2):
-        got = [np.frombuffer(b, "<u4").tolist() for b in tokenizer.encode(texts)]
-        whole = Tokenizer.from_file(PATH).encode_batch(texts, add_special_tokens=False)
-        assert got == [e.ids for e in whole]
+    for some in (slice(None), slice(7, 2000), slice(0, 0)):
+        assert encoded(tokenizer, texts[some]) == whole[some]
+
+
+def encoded(tokenizer, texts):
+    ids, sizes = tokenizer.encode(pa.array(texts, pa.string()))
+    return [own.tolist() for own in np.split(ids, np.cumsum(sizes)[:-1])] if texts else []
 
 
 def test_best_fit_leaves_at_most_one_half_empty_bin():
@@ -39,7 +47,8 @@ def test_packed_sequences_hold_every_token_once(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, bin string").repartition(9)
     packed = packing.pack_documents(docs, PATH, capacity=100).toPandas()
     tokenizer = WordTokenizer(PATH)
-    wanted = sorted((str(i), b + b"\x01\0\0\0") for (i, *_), b in zip(rows, tokenizer.encode([r[1] or "" for r in rows])))
+    wanted = sorted((str(i), np.array([*ids, 1], "<u4").tobytes())
+                    for (i, *_), ids in zip(rows, encoded(tokenizer, [r[1] or "" for r in rows])))
     whole = packed[packed.doc_id != 5]
     assert sorted(zip(whole.doc_id.map(lambda v: str(int(v)) if v == v else "None"), map(bytes, whole.ids))) == [
         w for w in wanted if w[0] != "5"]

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
@@ -46,6 +47,23 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return bins, offsets
 
 
+def _cut(keys: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int, end_id: int) -> pa.RecordBatch:
+    """End each document with ``end_id`` and cut those over ``capacity``: a row per piece with its ids."""
+    tokens = np.full(len(ids) + len(sizes), end_id, "<u4")
+    inside = np.ones(len(tokens), bool)
+    inside[np.cumsum(sizes + 1) - 1] = False
+    tokens[inside] = ids
+    counts = sizes // capacity + 1
+    document = np.repeat(np.arange(len(sizes)), counts)
+    piece = np.arange(len(document)) - np.repeat(np.cumsum(counts) - counts, counts)
+    length = np.minimum(sizes[document] + 1 - piece * capacity, capacity)
+    ends = np.concatenate([[0], 4 * np.cumsum(length)]).astype(np.int32)
+    return pa.RecordBatch.from_pydict({
+        "id": keys.take(pa.array(document)), "piece": pa.array(piece.astype(np.int32)), "start": pa.array(piece * capacity),
+        "length": pa.array(length),
+        "ids": pa.Array.from_buffers(pa.binary(), len(length), [None, pa.py_buffer(ends), pa.py_buffer(tokens)])})
+
+
 def pack_documents(documents: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text",
                    capacity: int = 4096, end_id: int = 1) -> DataFrame:
     """Tokenize every document and pack all of them into as few sequences of ``capacity`` tokens as possible.
@@ -62,40 +80,29 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, id_column: str = "
     """
     source = documents.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
-    end = np.array([end_id], "<u4").tobytes()
-    names = ["id", "piece", "start", "length", "ids", "bin", "offset", "fill"]
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(tokenizer_path)
         made = TaskContext.get().partitionId() << 32
-        rows: list[tuple] = []
-        held = 0
+        held: list[pa.RecordBatch] = []
 
         def fitted() -> pa.RecordBatch:
-            nonlocal made
-            lengths = np.array([len(r[3]) // 4 for r in rows], np.int64)
+            nonlocal made, held
+            rows, held = pa.Table.from_batches(held).combine_chunks(), []
+            lengths = rows["length"].to_numpy()
             bins, offsets = best_fit(lengths, capacity)
             fill = np.bincount(bins, lengths).astype(np.int64)
-            ids, pieces, starts, tokens = zip(*rows)
-            columns = [pa.array(ids, id_arrow), pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()),
-                       pa.array(lengths), pa.array(tokens, pa.binary()), pa.array(bins + made), pa.array(offsets),
-                       pa.array(fill[bins])]
+            for name, values in (("bin", bins + made), ("offset", offsets), ("fill", fill[bins])):
+                rows = rows.append_column(name, pa.array(values))
             made += len(fill)
-            return pa.RecordBatch.from_arrays(columns, names=names)
+            return rows.to_batches()[0]
 
         for batch in batches:
-            id_arrow = batch.column("id").type
             for part in text_slices(batch, "text"):
-                texts = part.column("text").fill_null("").to_pylist()
-                for key, tokens in zip(part.column("id").to_pylist(), tokenizer.encode(texts)):
-                    tokens += end
-                    for start in range(0, len(tokens), 4 * capacity):
-                        rows.append((key, start // (4 * capacity), start // 4, tokens[start:start + 4 * capacity]))
-                    held += len(tokens) // 4
-                    if held >= CHUNK_TOKENS:
-                        yield fitted()
-                        rows, held = [], 0
-        if rows:
+                held.append(_cut(part.column("id"), *tokenizer.encode(part.column("text").fill_null("")), capacity, end_id))
+                if sum(pc.sum(h["length"]).as_py() for h in held) >= CHUNK_TOKENS:
+                    yield fitted()
+        if held:
             yield fitted()
 
     pieces = saved(source.mapInArrow(tokenize, f"id {id_type}, piece int, start long, length long, ids binary, "
