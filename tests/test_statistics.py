@@ -29,6 +29,24 @@ def test_exact_quantiles_match_numpy(spark):
             assert got[g][f"q_{str(p).replace('.', '_')}"] == pytest.approx(np.quantile(sub, p))
 
 
+def test_quantiles_from_narrow_brackets(spark):
+    """Low accuracy makes brackets that leave most values out; ranks must stay exact, at group edges and with ties too."""
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    groups = {0: rng.normal(size=20000), 1: np.repeat([1.0, 2.0, 7.0], [5000, 1, 4999]), 2: rng.normal(size=2),
+              3: np.array([5.0]), 4: rng.integers(0, 50, 9000).astype(float), 5: rng.normal(size=7)}
+    rows = [(g, float(v)) for g, vals in groups.items() for v in vals] + [(6, None), (5, None)]
+    df = spark.createDataFrame(rows, "g INT, v DOUBLE").repartition(6)
+    probs = [0.0, 0.01, 0.25, 0.5, 0.501, 0.98, 1.0]
+    for few in (True, False):
+        got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", probs, few_groups=few, accuracy=200).collect()}
+        assert set(got) == set(groups)
+        for g, vals in groups.items():
+            assert got[g]["n"] == len(vals)
+            assert list(got[g])[2:] == pytest.approx([np.quantile(vals, p) for p in probs], rel=1e-12)
+
+
 def test_box_stats_example(spark):
     df = spark.createDataFrame([("a", float(v)) for v in (1, 2, 3, 4, 100)], "g STRING, v DOUBLE")
     r = box_stats(df, ["g"], "v").first()
