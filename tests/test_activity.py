@@ -50,6 +50,22 @@ def test_master_table_hand_worked(small):
     assert (m[("BBB", 1)]["total_n_days"], m[("BBB", 1)]["avg_total_sum_clicks"]) == (1, 6.0)
 
 
+def test_batches_of_clicks_merge_into_the_features_of_all(spark, small, tmp_path):
+    """Made-up batches with late and repeated days; the second comes twice and the third touches one presentation."""
+    from vlepulse.streaming.jobs import FeatureStore
+
+    batches = [CLICKS[:4], [*CLICKS[4:], ("AAA", "2013J", 1, 10, 200, 3), ("AAA", "2013J", 1, 10, 1, 4)],
+               [("BBB", "2014B", 1, 20, -70, 1), ("BBB", "2014B", 1, 20, 5, 1)], [("AAA", "2013J", 9, 99, 1, 1)]]
+    store = FeatureStore(spark, str(tmp_path), small["vle"])
+    applied = [store.apply(spark.createDataFrame(batches[n], raw_schema("student_vle")), n) for n in (0, 1, 1, 2, 3)]
+    assert applied == [True, True, False, True, True]
+    rows = spark.createDataFrame([r for b in batches for r in b], raw_schema("student_vle"))
+    want = activity.activity_features(rows, small["vle"])
+    assert store.table().columns == want.columns
+    assert_same_rows(store.table().collect(), want.collect())
+    assert not (tmp_path / "spans" / "batch_id=2" / "code_module=AAA").exists()
+
+
 def test_clean_and_encode_hand_worked(small):
     b = E.build_all(small)
     rows = {(r["code_module"], r["id_student"]): r for r in b.readable.collect()}

@@ -5,12 +5,13 @@ shaped to shuffle as little of it as possible:
 
 * the site dimension is joined by a size-checked broadcast, so the log is never
   shuffled for typing and the hot homepage site cannot skew a join;
-* the first aggregate, at (enrolment, type, day) grain, combines map side
-  before its shuffle, so repeated and same-day rows collapse early and no
-  single key can carry more than one row per map task across the network;
-* that small daily table is hash-partitioned once on the enrolment key, after
-  which the per-type pivot and the distinct-day totals run without another
-  exchange.
+* the first aggregate marks active days as bits, one number for 64 days of an
+  enrolment and type. It combines map side, so that repeated and neighbouring
+  days collapse before the shuffle and no single key can carry more than one row
+  per span and map task across the network;
+* those few rows are hash-partitioned once on the enrolment key, after which the
+  per-type pivot and the distinct-day totals run without another exchange;
+* spans add up: a later batch merges into stored ones without the log behind them.
 """
 
 from __future__ import annotations
@@ -42,19 +43,26 @@ def quarantine_clicks(clicks: DataFrame, sites: DataFrame) -> DataFrame:
     return clicks.join(keys, SITE_KEY, "left_anti").select(*clicks.columns)
 
 
-def daily_activity(typed: DataFrame, keys: list[str] | None = None, type_col: str = "activity_type",
+def activity_spans(typed: DataFrame, keys: list[str] | None = None, type_col: str = "activity_type",
                    day_col: str = "date", clicks_col: str = "sum_click") -> DataFrame:
-    """One row per key, activity type and day: log rows and clicks that day."""
+    """One row per key, activity type and 64 days: the active days as bits of ``days``, log rows and clicks."""
     keys = keys or ENROLMENT_KEY
-    return typed.groupBy(*keys, type_col, day_col).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.sum(clicks_col).cast("bigint").alias("clicks"),
-    )
+    day = F.col(day_col)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), day.bitwiseAND(63))
+    return typed.groupBy(*keys, F.col(type_col).alias("activity_type"), F.shiftright(day, 6).alias("span")).agg(
+        F.bit_or(bit).alias("days"), F.count(F.lit(1)).alias("n_rows"), F.sum(clicks_col).cast("bigint").alias("clicks"))
+
+
+def merge_spans(spans: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Add up the spans of several batches; a day that two of them have counts once."""
+    keys = keys or ENROLMENT_KEY
+    return spans.groupBy(*keys, "activity_type", "span").agg(
+        F.bit_or("days").alias("days"), F.sum("n_rows").cast("bigint").alias("n_rows"),
+        F.sum("clicks").cast("bigint").alias("clicks"))
 
 
-def pivot_daily(daily: DataFrame, keys: list[str] | None = None, types: list[str] | None = None,
-                type_col: str = "activity_type", day_col: str = "date") -> DataFrame:
-    """Wide activity features from a daily table.
+def pivot_spans(spans: DataFrame, keys: list[str] | None = None, types: list[str] | None = None) -> DataFrame:
+    """Wide activity features from :func:`activity_spans`.
 
     For each listed type: ``n_days_<type>`` (distinct days) and
     ``avg_sum_clicks_<type>`` (mean clicks per log row), both null when the key
@@ -63,34 +71,34 @@ def pivot_daily(daily: DataFrame, keys: list[str] | None = None, types: list[str
     """
     keys = keys or ENROLMENT_KEY
     types = ACTIVITY_TYPES if types is None else types
-    t = F.col(type_col)
-    day_aggs = [F.sum(F.when(t == name, F.lit(1))).cast("bigint").alias(DAYS_PREFIX + name) for name in types]
-    click_aggs = [
-        (F.sum(F.when(t == name, F.col("clicks"))) / F.sum(F.when(t == name, F.col("n_rows")))).alias(
-            CLICKS_PREFIX + name)
-        for name in types
-    ]
-    totals = [
-        F.count_distinct(day_col).alias("total_n_days"),
-        (F.sum("clicks") / F.sum("n_rows")).alias("avg_total_sum_clicks"),
-    ]
-    return daily.repartition(*keys).groupBy(*keys).agg(*day_aggs, *click_aggs, *totals)
+    measures = {"d": F.bit_count("days"), "c": F.col("clicks"), "r": F.col("n_rows")}
+    parts = [F.sum(F.when(F.col("activity_type") == name, measure)).alias(f"_{m}{i}")
+             for i, name in enumerate(types) for m, measure in measures.items()]
+    # Days shared by several types meet as bits of one span; the sums of the spans then add up.
+    by_span = spans.repartition(*keys).groupBy(*keys, "span").agg(
+        F.bit_or("days").alias("_days"), F.sum("clicks").alias("_c"), F.sum("n_rows").alias("_r"), *parts)
+    added = by_span.groupBy(*keys).agg(
+        F.sum(F.bit_count("_days")).alias("_days"),
+        *[F.sum(c).alias(c) for c in by_span.columns if c not in (*keys, "span", "_days")])
+    return added.select(
+        *keys, *[F.col(f"_d{i}").alias(DAYS_PREFIX + name) for i, name in enumerate(types)],
+        *[(F.col(f"_c{i}") / F.col(f"_r{i}")).alias(CLICKS_PREFIX + name) for i, name in enumerate(types)],
+        F.col("_days").alias("total_n_days"), (F.col("_c") / F.col("_r")).alias("avg_total_sum_clicks"))
 
 
 def activity_features(clicks: DataFrame, sites: DataFrame, keys: list[str] | None = None,
                       types: list[str] | None = None) -> DataFrame:
     """One wide activity row per key with at least one typed click row."""
     keys = keys or ENROLMENT_KEY
-    return pivot_daily(daily_activity(typed_clicks(clicks, sites), keys), keys, types)
+    return pivot_spans(activity_spans(typed_clicks(clicks, sites), keys), keys, types)
 
 
 def activity_by_type_long(clicks: DataFrame, sites: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Per key and activity type (any type): active days, log rows, clicks and mean clicks per row."""
     keys = keys or ENROLMENT_KEY
-    daily = daily_activity(typed_clicks(clicks, sites), keys)
-    return daily.groupBy(*keys, "activity_type").agg(
+    return activity_spans(typed_clicks(clicks, sites), keys).groupBy(*keys, "activity_type").agg(
         F.sum("n_rows").cast("bigint").alias("n_rows"),
-        F.count(F.lit(1)).alias("n_days"),
+        F.sum(F.bit_count("days")).cast("bigint").alias("n_days"),
         F.sum("clicks").cast("bigint").alias("total_clicks"),
         (F.sum("clicks") / F.sum("n_rows")).alias("avg_sum_clicks"),
     )
@@ -154,4 +162,4 @@ def activity_features_by_assessment(clicks: DataFrame, sites: DataFrame, assessm
     )
     joined = c.join(w, cond, "inner").select("c.*", "w.id_assessment")
     keys = [*ENROLMENT_KEY, "id_assessment"]
-    return pivot_daily(daily_activity(joined, keys), keys, types)
+    return pivot_spans(activity_spans(joined, keys), keys, types)

@@ -6,10 +6,10 @@
 * ``FeatureStore``: merge batches of click rows into a stored feature table by enrolment.
 
 Late rows, however late, must still count, so no watermark ever drops state:
-(enrolment, type, day) and (presentation, day, student) aggregates live in the
-state store, which is checkpointed with the query. Every sink writes one
-folder per micro-batch id, so a batch replayed after a restart overwrites its
-own earlier attempt.
+activity features are kept as mergeable day bitmaps in a :class:`FeatureStore`,
+(presentation, day, student) aggregates in the state store, which is
+checkpointed with the query. Every sink writes one folder per micro-batch id, so
+a batch replayed after a restart overwrites its own earlier attempt.
 """
 
 from __future__ import annotations
@@ -17,12 +17,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vlepulse.operators.activity import daily_activity, pivot_daily, site_types, typed_clicks
+from vlepulse.operators.activity import activity_spans, merge_spans, pivot_spans, site_types, typed_clicks
 from vlepulse.schemas import ACTIVITY_TYPES, ENROLMENT_KEY, PRESENTATION_KEY, SITE_KEY, per_type_columns, raw_schema
 from vlepulse.streaming import keyed_log
 
 DAY_KEY = [*PRESENTATION_KEY, "date"]
-FEATURE_COLUMNS = [*per_type_columns(), "total_n_days", "avg_total_sum_clicks"]
 
 
 def click_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
@@ -62,25 +61,14 @@ def ingested(spark: SparkSession, out: str, part: str = "typed") -> DataFrame:
 
 def stream_activity_features(spark: SparkSession, source: str, sites: DataFrame, out: str, checkpoint: str,
                              files_per_batch: int = 1, types: list[str] | None = None) -> None:
-    """Keep ``out/features`` current: each batch rewrites the feature rows of the enrolments it touched."""
-    types = ACTIVITY_TYPES if types is None else types
-    kinds = site_types(sites)
-    typed = click_stream(spark, source, files_per_batch).join(kinds, SITE_KEY, "inner")
-    daily = daily_activity(typed, ENROLMENT_KEY)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        keyed_log.write_batch(batch, f"{out}/daily", batch_id, ENROLMENT_KEY)
-        current = keyed_log.latest(keyed_log.read_all(spark, f"{out}/daily"),
-                                   [*ENROLMENT_KEY, "activity_type", "date"], ["n_rows", "clicks"])
-        touched = batch.select(*ENROLMENT_KEY).distinct()
-        feats = pivot_daily(current.join(touched, ENROLMENT_KEY, "left_semi"), ENROLMENT_KEY, types)
-        keyed_log.write_batch(feats, f"{out}/features", batch_id, ENROLMENT_KEY)
-
-    _run(daily, sink, checkpoint, "update")
+    """Keep the features stored in ``out`` current: each micro-batch is merged into a :class:`FeatureStore`."""
+    store = FeatureStore(spark, out, sites, types)
+    _run(click_stream(spark, source, files_per_batch), store.apply, checkpoint)
 
 
 def features_table(spark: SparkSession, out: str) -> DataFrame:
-    return keyed_log.latest(keyed_log.read_all(spark, f"{out}/features"), ENROLMENT_KEY, FEATURE_COLUMNS)
+    """The features that :func:`stream_activity_features` has stored in ``out``."""
+    return FeatureStore(spark, out, None).table()
 
 
 def stream_daily_presentation_clicks(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -114,37 +102,64 @@ def daily_table(spark: SparkSession, out: str) -> DataFrame:
 class FeatureStore:
     """A stored enrolment feature table that click batches are merged into by enrolment key.
 
-    Daily aggregates of every applied batch are kept (they add up across
-    batches); a batch recomputes the features of the enrolments it touches and
-    records its id in a ledger, so applying the same batch id again is a no-op.
+    Beside the features, the store keeps their day bitmaps (:func:`activity_spans`), partitioned by presentation. A
+    batch reads and rewrites those of the presentations that it touches, mostly the ones now running; the click log
+    and ended presentations are never read again. A ledger records which batch last wrote each presentation, so
+    applying the same batch id again is a no-op, and a batch that was cut short starts from the same state.
     """
 
-    def __init__(self, spark: SparkSession, path: str, sites: DataFrame, types: list[str] | None = None):
+    _SPANS = "id_student BIGINT, activity_type STRING, span INT, days BIGINT, n_rows BIGINT, clicks BIGINT"
+    _PARTITIONS = "batch_id BIGINT, code_module STRING, code_presentation STRING"
+
+    def __init__(self, spark: SparkSession, path: str, sites: DataFrame | None, types: list[str] | None = None):
         self.spark, self.path, self.sites = spark, path.rstrip("/"), sites
         self.types = ACTIVITY_TYPES if types is None else types
 
-    def applied(self) -> set[int]:
+    def _ledger(self) -> list:
+        """(batch_id, module, presentation) of all batches: a few rows for each, as presentations are few."""
         if not keyed_log.has_batches(self.spark, f"{self.path}/ledger"):
-            return set()
-        return {r[0] for r in keyed_log.read_all(self.spark, f"{self.path}/ledger").select("batch_id").collect()}
+            return []
+        return self.spark.read.schema(self._PARTITIONS).parquet(f"{self.path}/ledger").collect()
+
+    def _newest(self, part: str, columns: str, among: set | None = None) -> DataFrame:
+        """The newest stored version of each presentation; only their partitions are read."""
+        versions: dict = {}
+        for r in self._ledger():
+            if r["code_module"] is not None and (among is None or r[1:] in among):
+                versions[r[1:]] = max(r["batch_id"], versions.get(r[1:], r["batch_id"]))
+        schema = f"{columns}, {self._PARTITIONS}"
+        if not versions:
+            return self.spark.createDataFrame([], schema)
+        wanted = F.lit(False)
+        for (module, presentation), batch in versions.items():
+            wanted = wanted | ((F.col("batch_id") == batch) & (F.col("code_module") == module)
+                               & (F.col("code_presentation") == presentation))
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{part}").where(wanted)
 
     def apply(self, clicks: DataFrame, batch_id: int) -> bool:
         """Merge one batch; returns False when the batch id was already applied."""
-        if batch_id in self.applied():
+        if batch_id in {r["batch_id"] for r in self._ledger()}:
             return False
-        daily = daily_activity(typed_clicks(clicks, self.sites), ENROLMENT_KEY)
-        keyed_log.write_batch(daily, f"{self.path}/daily", batch_id, ENROLMENT_KEY)
-        touched = keyed_log.read_all(self.spark, f"{self.path}/daily").where(
-            F.col("batch_id") == batch_id).select(*ENROLMENT_KEY).distinct()
-        merged = (keyed_log.read_all(self.spark, f"{self.path}/daily").join(touched, ENROLMENT_KEY, "left_semi")
-                  .groupBy(*ENROLMENT_KEY, "activity_type", "date")
-                  .agg(F.sum("n_rows").alias("n_rows"), F.sum("clicks").alias("clicks")))
-        keyed_log.write_batch(pivot_daily(merged, ENROLMENT_KEY, self.types), f"{self.path}/features", batch_id,
-                              ENROLMENT_KEY)
-        keyed_log.write_batch(self.spark.createDataFrame([(batch_id,)], "applied INT"), f"{self.path}/ledger",
-                              batch_id)
+        columns = [*ENROLMENT_KEY, "activity_type", "span", "days", "n_rows", "clicks"]
+        made = f"{self.path}/batches/batch_id={batch_id}"
+        activity_spans(typed_clicks(clicks, self.sites)).write.mode("overwrite").parquet(made)
+        new = self.spark.read.schema(f"code_module STRING, code_presentation STRING, {self._SPANS}").parquet(made)
+        touched = {tuple(r) for r in new.select(*PRESENTATION_KEY).distinct().collect()}
+        before = self._newest("spans", self._SPANS, touched)
+        self._write(merge_spans(before.select(columns).unionByName(new.select(columns))), "spans", batch_id)
+        if touched:
+            merged = (self.spark.read.schema(f"{self._SPANS}, {self._PARTITIONS}").parquet(f"{self.path}/spans")
+                      .where(F.col("batch_id") == batch_id))
+            self._write(pivot_spans(merged, ENROLMENT_KEY, self.types), "features", batch_id)
+        rows = [(batch_id, *key) for key in touched] or [(batch_id, None, None)]
+        self.spark.createDataFrame(rows, self._PARTITIONS).coalesce(1).write.mode("append").parquet(f"{self.path}/ledger")
         return True
 
+    def _write(self, df: DataFrame, part: str, batch_id: int) -> None:
+        df.write.mode("overwrite").partitionBy(*PRESENTATION_KEY).parquet(f"{self.path}/{part}/batch_id={batch_id}")
+
     def table(self) -> DataFrame:
-        return keyed_log.latest(keyed_log.read_all(self.spark, f"{self.path}/features"), ENROLMENT_KEY,
-                                FEATURE_COLUMNS)
+        measures = [f"`{c}` {'DOUBLE' if c.startswith('avg') else 'BIGINT'}"
+                    for c in [*per_type_columns(self.types), "total_n_days", "avg_total_sum_clicks"]]
+        stored = self._newest("features", ", ".join(["id_student BIGINT", *measures]))
+        return stored.select(*ENROLMENT_KEY, *per_type_columns(self.types), "total_n_days", "avg_total_sum_clicks")
