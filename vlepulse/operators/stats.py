@@ -132,6 +132,13 @@ def target_correlation(df: DataFrame, columns: list[str], target: str) -> DataFr
     return row.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
 
 
+def scatter_points(df: DataFrame, ids: list[str], columns: list[str], target: str) -> DataFrame:
+    """The points behind scatter charts: ids, variable, x and the target; one for each row and column where both are known."""
+    numeric = df.withColumn(target, F.col(target).cast("double")).where(F.col(target).isNotNull())
+    points = unpivot_columns(numeric, [*ids, target], columns, "variable", "x").where(F.col("x").isNotNull())
+    return points.select(*ids, "variable", "x", target)
+
+
 def utilization(df: DataFrame, columns: list[str]) -> DataFrame:
     """Per column: mean over all rows and the share of rows above 0: (vle_var, average, pct_utilized)."""
     aggs = []

@@ -163,3 +163,10 @@ def top_features(values: DataFrame, k: int = 11) -> DataFrame:
     w = Window.orderBy(F.desc("mean_abs_phi"), F.asc("feature"))
     return means.select("feature", "mean_abs_phi", F.row_number().over(w).cast("int").alias("rank")).where(
         F.col("rank") <= k)
+
+
+def summary_points(values: DataFrame, k: int = 11) -> DataFrame:
+    """Value and class-1 contribution of every explained row for each of the :func:`top_features`, with the feature's rank."""
+    ranks = top_features(values, k).select("feature", "rank")  # k rows
+    return values.join(F.broadcast(ranks), "feature").select(
+        *ENROLMENT_KEY, "feature", "rank", F.col("value").cast("double").alias("value"), "phi")

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vlepulse.ml.forest import stable_input
-from vlepulse.operators import activity, approx, cleaning, metrics, profiling, stats
+from vlepulse.operators import activity, approx, association, cleaning, metrics, profiling, stats
 from vlepulse.operators.encoding import one_hot
 from vlepulse.plans import eda as eda_plan
+from vlepulse.plans import early_warning
 from vlepulse.plans import enrolment as E
 from vlepulse.plans import score as S
-from vlepulse.plans.outcome import OutcomeJob, local_waterfall, top_features, workdir_for
+from vlepulse.plans.outcome import OutcomeJob, local_waterfall, summary_points, top_features, workdir_for
 from vlepulse.schemas import ENROLMENT_KEY, EXPLORED_CATEGORICAL, EXPLORED_NUMERIC, OUTCOME
 from vlepulse.session import fresh_work_path
 from vlepulse.sources.tables import catalog_version, is_finished, read_catalog, write_table
@@ -213,6 +214,12 @@ def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
     return stats.correlation_matrix(build(spark, root).readable, [*EXPLORED_NUMERIC, OUTCOME])
 
 
+def outcome_association_tests(spark: SparkSession, root: str) -> DataFrame:
+    """Which explored columns are related to the final result, with the probability of seeing that by chance."""
+    categories = [c for c in EXPLORED_CATEGORICAL if c != OUTCOME]
+    return association.association_tests(build(spark, root).readable, categories, EXPLORED_NUMERIC, OUTCOME)
+
+
 def utilization_summary(spark: SparkSession, root: str) -> DataFrame:
     readable = build(spark, root).readable
     return stored(stats.utilization(readable, eda_plan.utilization_columns(readable)), "utilization_summary")
@@ -264,6 +271,12 @@ def target_correlation(spark: SparkSession, root: str) -> DataFrame:
     return stats.target_correlation(score_model_table(spark, root), EXPLORED_NUMERIC, "score")
 
 
+def score_scatter_points(spark: SparkSession, root: str) -> DataFrame:
+    """Each submission's score against the explored numbers of its enrolment."""
+    rows = S.submissions(tables(spark, root)).join(build(spark, root).readable, ENROLMENT_KEY)
+    return stats.scatter_points(rows, ["id_assessment", "id_student"], EXPLORED_NUMERIC, "score")
+
+
 # ---- models -------------------------------------------------------------------------------------
 
 def forest_grid_search(spark: SparkSession, root: str) -> DataFrame:
@@ -307,6 +320,15 @@ def shapley_top_features(spark: SparkSession, root: str) -> DataFrame:
     return top_features(shapley_values(spark, root))
 
 
+def shapley_summary_points(spark: SparkSession, root: str) -> DataFrame:
+    return summary_points(shapley_values(spark, root))
+
+
+def early_warning_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Who is likely to fail or withdraw, from what is known on day 60."""
+    return early_warning.early_warnings(tables(spark, root), day=60)
+
+
 def score_regressor(spark: SparkSession, root: str) -> DataFrame:
     work = workdir_for(spark, root, catalog_version(spark, root))
     return S.fit_score_regressor(spark, score_model_table(spark, root), work)

@@ -41,6 +41,7 @@ def ingest_csv(spark: SparkSession, path: str, schema: T.StructType, null_tokens
         spark.read.schema(_text_schema(schema))
         .option("header", True)
         .option("sep", sep)
+        .option("escape", '"')  # a quote within quotes is doubled
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", _CORRUPT)
         .option("nullValue", "\u0000")  # keep empty fields as text; tokens are handled below

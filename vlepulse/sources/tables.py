@@ -68,7 +68,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
             else F.col(f.name)
             for f in df.schema.fields
         ]
-        writer = df.select(*cols).write.mode(mode).option("header", True)
+        writer = df.select(*cols).write.mode(mode).option("header", True).option("escape", '"')
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.csv(path)
