@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from vlepulse.schemas import ACTIVITY_TYPES, CLICKS_PREFIX, DAYS_PREFIX, ENROLMENT_KEY, SITE_KEY
 
@@ -122,44 +121,30 @@ def site_click_totals(clicks: DataFrame, sites: DataFrame) -> DataFrame:
         "id_site", "activity_type", "n_rows", "total_clicks", "n_students", "n_days")
 
 
-def assessment_windows(assessments: DataFrame, courses: DataFrame) -> DataFrame:
-    """Each assessment's activity window (last earlier deadline, own deadline] within its presentation.
-
-    An assessment without a deadline (often the exam) closes at the end of the
-    presentation. The first window of a presentation is open below.
-    """
+def assessment_deadlines(assessments: DataFrame, courses: DataFrame) -> DataFrame:
+    """Each assessment with its presentation and deadline; one without a day (often the exam) closes with the presentation."""
     length = courses.dropDuplicates(["code_module", "code_presentation"])
-    a = (assessments.dropDuplicates(["id_assessment"])
-         .join(length, ["code_module", "code_presentation"], "left")
-         .withColumn("deadline", F.coalesce(F.col("date"), F.col("module_presentation_length"))))
-    w = (Window.partitionBy("code_module", "code_presentation").orderBy("deadline")
-         .rangeBetween(Window.unboundedPreceding, -1))
-    return a.where(F.col("deadline").isNotNull()).select(
-        "code_module", "code_presentation", "id_assessment", "deadline",
-        F.max("deadline").over(w).alias("opens_after"),
-    )
+    return (assessments.dropDuplicates(["id_assessment"]).join(length, ["code_module", "code_presentation"], "left")
+            .select("id_assessment", "code_module", "code_presentation",
+                    F.coalesce("date", "module_presentation_length").alias("deadline")))
 
 
-def activity_features_by_assessment(clicks: DataFrame, sites: DataFrame, assessments: DataFrame,
-                                    courses: DataFrame, types: list[str] | None = None) -> DataFrame:
-    """Activity features per enrolment and assessment.
+def activity_features_by_assessment(clicks: DataFrame, sites: DataFrame, assessments: DataFrame, courses: DataFrame,
+                                    submissions: DataFrame, types: list[str] | None = None) -> DataFrame:
+    """Activity features per enrolment and assessment that it submitted.
 
-    A click counts toward the assessment whose window holds its day: after the
-    previous deadline of the presentation and up to this one. Days after the
-    last deadline belong to no assessment. The window table is tiny (one row per
-    assessment) and joins on the presentation with a range condition; Spark broadcasts
-    it, so the log is not shuffled for it.
+    A click counts toward the first deadline of its presentation on or after its day, and so for every assessment due
+    then; clicks after the last deadline count for none. Submissions without clicks have ``total_n_days`` 0 and nulls.
+    The sorted deadlines of a presentation are one small row, in which each click looks up its own, so that no click is
+    repeated and the log isn't shuffled for it.
     """
-    windows = assessment_windows(assessments, courses)
-    typed = typed_clicks(clicks, sites)
-    c = typed.alias("c")
-    w = windows.alias("w")
-    cond = (
-        (F.col("c.code_module") == F.col("w.code_module"))
-        & (F.col("c.code_presentation") == F.col("w.code_presentation"))
-        & (F.col("c.date") <= F.col("w.deadline"))
-        & (F.col("w.opens_after").isNull() | (F.col("c.date") > F.col("w.opens_after")))
-    )
-    joined = c.join(w, cond, "inner").select("c.*", "w.id_assessment")
-    keys = [*ENROLMENT_KEY, "id_assessment"]
-    return pivot_spans(activity_spans(joined, keys), keys, types)
+    deadlines = assessment_deadlines(assessments, courses)
+    per_presentation = deadlines.groupBy("code_module", "code_presentation").agg(
+        F.array_sort(F.collect_set("deadline")).alias("_deadlines"))
+    due = F.get(F.filter("_deadlines", lambda d: d >= F.col("date")), F.lit(0))
+    typed = typed_clicks(clicks, sites).join(per_presentation, ["code_module", "code_presentation"]).withColumn("deadline", due)
+    keys = [*ENROLMENT_KEY, "deadline"]
+    features = pivot_spans(activity_spans(typed.where("deadline is not null"), keys), keys, types)
+    pairs = submissions.select("id_assessment", "id_student").distinct().join(deadlines, "id_assessment")
+    return (pairs.join(features, keys, "left").na.fill(0, ["total_n_days"])
+            .select(*ENROLMENT_KEY, "id_assessment", *[c for c in features.columns if c not in keys]))

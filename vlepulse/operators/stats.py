@@ -97,22 +97,23 @@ def _pearson(x: str, y: str) -> list:
     return [r, n]
 
 
+def _numbers(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns as DOUBLE; texts that are no numbers become null."""
+    texts = {name for name, kind in df.dtypes if kind == "string"}
+    return df.select(*[(lenient_number(F.col(c)) if c in texts else F.col(c).cast("double")).alias(c) for c in columns])
+
+
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson r of every ordered pair over rows where both are non-null: (x, y, r, n).
 
     r is null with fewer than two such rows or when either side is constant
-    over them. All pairs are computed in one aggregate.
+    over them. One aggregate computes each unordered pair once.
     """
-    num = df.select(*[lenient_number(F.col(c)).alias(c) for c in columns])
-    aggs = []
-    for i, x in enumerate(columns):
-        for j, y in enumerate(columns):
-            r, n = _pearson(x, y)
-            aggs += [r.alias(f"r_{i}_{j}"), n.alias(f"n_{i}_{j}")]
-    row = num.agg(*aggs)
+    places = {(i, j): _pearson(columns[i], columns[j]) for i in range(len(columns)) for j in range(i, len(columns))}
+    row = _numbers(df, columns).agg(*[v.alias(f"{kind}_{i}_{j}") for (i, j), pair in places.items() for kind, v in zip("rn", pair)])
     pairs = [
-        F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), F.col(f"r_{i}_{j}").alias("r"),
-                 F.col(f"n_{i}_{j}").cast("bigint").alias("n"))
+        F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), F.col(f"r_{min(i, j)}_{max(i, j)}").alias("r"),
+                 F.col(f"n_{min(i, j)}_{max(i, j)}").cast("bigint").alias("n"))
         for i, x in enumerate(columns) for j, y in enumerate(columns)
     ]
     return row.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
@@ -120,8 +121,7 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def target_correlation(df: DataFrame, columns: list[str], target: str) -> DataFrame:
     """Pearson r of each column with one numeric target: (variable, r, n)."""
-    num = df.select(*[lenient_number(F.col(c)).alias(c) for c in columns],
-                    lenient_number(F.col(target)).alias("__target"))
+    num = _numbers(df, [*columns, target]).withColumnRenamed(target, "__target")
     aggs = []
     for i, x in enumerate(columns):
         r, n = _pearson(x, "__target")

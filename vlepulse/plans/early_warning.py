@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vlepulse.functions.columns import negative_outcome
 from vlepulse.ml import forest as rf
 from vlepulse.operators.activity import activity_features
-from vlepulse.operators.encoding import apply_codes, book_to_dict, code_book
+from vlepulse.operators.encoding import apply_codes, code_book
 from vlepulse.operators.sampling import holdout_flags
 from vlepulse.plans.enrolment import enrolments
 from vlepulse.schemas import ENROLMENT_KEY, OUTCOME, per_type_columns
@@ -42,7 +42,7 @@ def known_features(tables: dict[str, DataFrame], day: int) -> tuple[DataFrame, l
     rows = rows.withColumns({f"{c}_code": F.col(c) for c in ENROLMENT_KEY[:2]})
     features = [c for c in rows.columns if c not in ENROLMENT_KEY]
     texts = [name for name, kind in rows.dtypes if kind == "string" and name in features]
-    return apply_codes(rows, book_to_dict(code_book(rows, texts))), features
+    return apply_codes(rows, code_book(rows, texts), texts), features
 
 
 def early_warnings(tables: dict[str, DataFrame], day: int = 60, test_fraction: float = 0.2) -> DataFrame:

@@ -13,6 +13,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -120,7 +121,11 @@ def readable(cleaned: DataFrame) -> DataFrame:
 class Encoded:
     table: DataFrame                 # model table: codes in place, plus overall_total_clicks
     book: DataFrame                  # (column_name, level, code)
-    codes: dict[str, dict[str, int]]
+
+    @cached_property
+    def codes(self) -> dict[str, dict[str, int]]:
+        """The book by column and level, for indicator columns."""
+        return {c: {} for c in ENCODED_COLUMNS} | book_to_dict(self.book)
 
 
 def encode(readable_table: DataFrame, columns: list[str] | None = None, keep_target: bool = False) -> Encoded:
@@ -130,18 +135,15 @@ def encode(readable_table: DataFrame, columns: list[str] | None = None, keep_tar
     Withdrawn outcome label, decided on the label before it is coded.
     """
     columns = ENCODED_COLUMNS if columns is None else columns
-    book = code_book(readable_table, columns)
-    codes = book_to_dict(book)
-    for c in columns:
-        codes.setdefault(c, {})
+    book = code_book(readable_table, columns).persist(StorageLevel.MEMORY_AND_DISK)  # every coded column joins it
     base = readable_table
     if keep_target:
         base = base.withColumn("dv", negative_outcome(F.col(OUTCOME)))
-    table = apply_codes(base, codes).withColumn(
+    table = apply_codes(base, book, columns).withColumn(
         "overall_total_clicks", (F.col("total_n_days") * F.col("avg_total_sum_clicks")).cast("double"))
     if keep_target:
         table = table.select(*[c for c in table.columns if c != "dv"], "dv")
-    return Encoded(table=table, book=book, codes=codes)
+    return Encoded(table=table, book=book)
 
 
 def classifier_features(encoded_with_target: DataFrame, features: list[str] | None = None) -> DataFrame:
@@ -167,6 +169,7 @@ class EnrolmentBuild:
         """Drop the tables that the build keeps in memory and on disk."""
         self.master.unpersist()
         self.cleaned.deduplicated.unpersist()
+        self.encoded.book.unpersist()
 
 
 def build_all(tables: dict[str, DataFrame], exact: bool = True) -> EnrolmentBuild:

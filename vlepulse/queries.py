@@ -74,7 +74,8 @@ def activity_by_type_long(spark: SparkSession, root: str) -> DataFrame:
 
 def activity_features_by_assessment(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
-    return activity.activity_features_by_assessment(t["student_vle"], t["vle"], t["assessments"], t["courses"])
+    return activity.activity_features_by_assessment(
+        t["student_vle"], t["vle"], t["assessments"], t["courses"], t["student_assessment"])
 
 
 def site_click_totals(spark: SparkSession, root: str) -> DataFrame:
