@@ -99,6 +99,12 @@ def _letters_of(bag: Bag, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return bag.letters[at], start
 
 
+def _scores_in_parts(bag: Bag, weights: np.ndarray) -> np.ndarray:
+    """:func:`word_scores` of all words, some at a time, since it needs many times the memory of the letters."""
+    words = np.arange(len(bag.start) - 1)
+    return np.concatenate([word_scores(*_letters_of(bag, part), weights) for part in np.array_split(words, len(words) // 10_000 + 1)])
+
+
 class ToxicityModel(NamedTuple):
     """Cell weights of the support vector machine, its bias, and how a document's worst words make a probability."""
 
@@ -137,9 +143,13 @@ def _fit_margin(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> np.ndarray:
     ridge = np.eye(x.shape[1])
     ridge[-1, -1] = 1e-6
     for _ in range(15):
-        inside = y * (x @ w) < 1
-        xi, ci = x[inside], cost[inside]
-        step = np.linalg.solve(ridge + xi.T @ (xi * ci[:, None]), xi.T @ (ci * y[inside]))
+        inside = np.flatnonzero(y * (x @ w) < 1)
+        square, side = ridge.copy(), np.zeros(x.shape[1])
+        for part in np.array_split(inside, len(inside) // 2000 + 1):  # copies of a few rows at a time
+            weighted = x[part] * cost[part, None]
+            square += weighted.T @ x[part]
+            side += weighted.T @ y[part]
+        step = np.linalg.solve(square, side)
         if np.allclose(step, w, atol=1e-6):
             break
         w = step
@@ -199,7 +209,7 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, seed: int = 0) -> Toxicity
         y = np.append(np.ones(len(marked)), -np.ones(len(hard)))
         w = _fit_margin(x, y, np.append(np.minimum(times, 20), np.ones(len(hard))) * 4.0)
         weights, bias = (table @ (root @ w[:-1])).astype(np.float32), float(w[-1])
-        marks = word_scores(bag.letters, bag.start, weights) + bias
+        marks = _scores_in_parts(bag, weights) + bias
         hard = np.unique(np.append(hard, clean_words[np.argsort(-marks[clean_words])[:2000]]))
     features = _worst(bag, marks)
     final = np.zeros(5)
