@@ -20,12 +20,17 @@ RECORDS = {
     "no input": ({"instruction": "i", "input": "", "output": "o"}, [("user", "i"), ("assistant", "o")]),
     "odd role": ({"messages": [{"role": "a%0A\nb%<|", "content": "t"}, {"role": None, "content": "u"}]},
                  [("a%0A\nb%<|", "t"), ("", "u")]),
+    "no turns": ({"messages": [], "id": 7}, []),
+    "more fields": ({"id": 1, "meta": {"role": ["x", {"a b": 1}]}, "messages": [{"role": "user", "content": "h", "name": "n"}]},
+                    [("user", "h")]),
+    "missing text": ({"messages": [{"role": "assistant"}, {"role": "user", "content": "u"}]}, [("assistant", ""), ("user", "u")]),
+    "added id": ({"id": "q", "prompt": "p", "response": "r"}, [("user", "p"), ("assistant", "r")]),
 }
 
 
 def test_layouts_round_trip(spark):
     rows = [(k, json.dumps(r), "x") for k, (r, _) in RECORDS.items()]
-    rows += [("other", '{"a": 1}', "x"), ("broken", "{", "x"), ("null", None, "x")]
+    rows += [("other", '{"a": 1, "messages": ["b"]}', "x"), ("broken", "{", "x"), ("null", None, "x")]
     records = spark.createDataFrame(rows, "id string, record string, turns string")
     out = format_chats(records).withColumns({
         "back": read_turns(F.col("formatted")), "learnt": read_trained_texts(F.col("formatted"), F.col("loss_spans"))})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -11,7 +12,7 @@ TURNS = "array<struct<role: string, text: string>>"
 
 
 class Layout(NamedTuple):
-    """A record layout: an example with all its fields, and SQL that makes turns of a variant ``record``."""
+    """A record layout: an example with all the fields it needs, and SQL that makes turns of a variant ``record``."""
 
     name: str
     example: str
@@ -26,6 +27,7 @@ def _said(*turns: tuple[str, str]) -> str:
     return f"array({', '.join(f"struct('{role}' AS role, {text} AS text)" for role, text in turns)})"
 
 
+#: A record gets the first layout all of whose fields it has.
 LAYOUTS = [
     Layout("messages", '{"messages": [{"role": "", "content": ""}]}',
            "transform(variant_get(record, '$.messages', 'array<struct<role: string, content: string>>'), "
@@ -34,22 +36,44 @@ LAYOUTS = [
            "transform(variant_get(record, '$.conversations', 'array<struct<from: string, value: string>>'), "
            "m -> struct(CASE m.from WHEN 'human' THEN 'user' WHEN 'gpt' THEN 'assistant' ELSE m.from END AS role, "
            "m.value AS text))"),
-    Layout("prompt", '{"prompt": "", "response": ""}',
-           _said(("user", _field("prompt")), ("assistant", _field("response")))),
     Layout("prompt with system", '{"system": "", "prompt": "", "response": ""}',
            _said(("system", _field("system")), ("user", _field("prompt")), ("assistant", _field("response")))),
-    Layout("instruction", '{"instruction": "", "output": ""}',
-           _said(("user", _field("instruction")), ("assistant", _field("output")))),
+    Layout("prompt", '{"prompt": "", "response": ""}',
+           _said(("user", _field("prompt")), ("assistant", _field("response")))),
     Layout("instruction with input", '{"instruction": "", "input": "", "output": ""}',
            _said(("user", f"concat_ws('\\n\\n', {_field('instruction')}, nullif({_field('input')}, ''))"),
                  ("assistant", _field("output")))),
+    Layout("instruction", '{"instruction": "", "output": ""}',
+           _said(("user", _field("instruction")), ("assistant", _field("output")))),
 ]
 
 
-def layout_fingerprint(record: Column) -> Column:
-    """A hash of a variant's nested field paths; the values and their types do not matter."""
-    schema = F.schema_of_variant(record)
-    return F.xxhash64(F.regexp_replace(schema, r": (?!OBJECT<|ARRAY<)[A-Z_]+(\([0-9, ]*\))?(?=[,>])", ""))
+def field_paths(record: Column) -> Column:
+    """Hashes of a variant's nested field paths, whatever their order, values and types; an empty list has a path of its own."""
+    name = r"(?:`(?:[^`]|``)*`|[^<>:, `]+)"
+    parts = F.regexp_extract_all(F.schema_of_variant(record), F.lit(rf"(?:{name}: )?(?:OBJECT<|ARRAY<|[A-Z_]+(?:\([0-9, ]*\))?)|>"), F.lit(0))
+    start = F.struct(F.array(F.lit("")).alias("open"), F.array().cast("array<string>").alias("paths"))
+
+    def step(state: Column, part: Column) -> Column:
+        inside = F.concat(F.element_at(state["open"], -1), F.lit("."))
+        field = F.regexp_extract(part, rf"^({name}): ", 1)
+        path = F.concat(inside, field)
+        ends = F.struct(F.slice(state["open"], F.lit(1), F.size(state["open"]) - 1).alias("open"), state["paths"].alias("paths"))
+        opens = F.struct(F.concat(state["open"], F.array(path)).alias("open"), state["paths"].alias("paths"))
+        value = F.when(field == "", F.concat(inside, part)).otherwise(path)
+        return F.when(part == ">", ends).when(part.endswith("<"), opens).otherwise(
+            F.struct(state["open"].alias("open"), F.concat(state["paths"], F.array(value)).alias("paths")))
+
+    return F.aggregate(parts, start, step, lambda state: F.transform(state["paths"], lambda path: F.xxhash64(path)))
+
+
+def _has_layout(paths: Column, example: str) -> Column:
+    """Whether a record with these ``paths`` has all fields of the example, or its list without any turns."""
+    def has(record: str) -> Column:
+        return F.size(F.array_except(field_paths(F.parse_json(F.lit(record))), paths)) == 0
+
+    without_turns = re.sub(r"\[.*\]", "[]", example)
+    return has(example) if without_turns == example else has(example) | has(without_turns)
 
 
 def _escaped(text: Column) -> Column:
@@ -72,15 +96,16 @@ def _role(line: Column) -> Column:
 def canonical_turns(records: DataFrame, record_column: str = "record", layouts: list[Layout] | None = None) -> DataFrame:
     """Add ``layout`` and ``turns`` (roles and texts in order) to records given as JSON text.
 
-    The hash of a record's nested field paths selects the layout whose example has the same paths. Null roles and
-    texts become empty. A record that is null, not JSON or of no known layout gets null in both columns.
+    The hashes of a record's nested field paths select the first layout whose fields it has; other fields are passed
+    over. Null or missing roles and texts become empty, and an empty list gives no turns. A record that is null, not JSON
+    or of no known layout gets null in both columns.
     """
     layouts = LAYOUTS if layouts is None else layouts
     out = records.drop("layout", "turns").withColumn("\x01", F.try_parse_json(F.col(f"`{record_column}`")))
-    found = out.withColumn("\x02", layout_fingerprint(F.col("\x01")))
+    found = out.withColumn("\x02", field_paths(F.col("\x01")))
     name, turns = F.lit(None).cast("string"), F.lit(None).cast(TURNS)
-    for layout in layouts:
-        same = F.col("\x02") == layout_fingerprint(F.parse_json(F.lit(layout.example)))
+    for layout in reversed(layouts):
+        same = _has_layout(F.col("\x02"), layout.example)
         name = F.when(same, F.lit(layout.name)).otherwise(name)
         turns = F.when(same, F.expr(layout.turns.replace("(record, ", "(`\x01`, "))).otherwise(turns)
     filled = F.transform(turns, lambda t: F.struct(F.coalesce(t["role"], F.lit("")).alias("role"),
