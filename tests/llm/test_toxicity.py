@@ -29,16 +29,29 @@ def test_held_out_and_disguised_insults():
     texts, toxic = labelled(400, 2)
     assert ((model.scores(pa.array(texts)) >= 0.5) == toxic).mean() > 0.98
     rng = random.Random(3)
-    for spelled in ("z.o.r.b.l.a.k", "ZORBLAK!!", "zorxblak", "grumph_it", "grumpphit", "vexquas"):
+    for spelled in ("z.o.r.b.l.a.k", "z o r b l a k", "ZORBLAK!!", "zorxblak", "grumph_it", "grumpphit", "vexquas"):
         assert model.scores(pa.array([made_up(rng, spelled)]))[0] > 0.5, spelled
     odd = model.scores(pa.array(["", " \n", "...", made_up(rng, size=100_000)]))
     assert np.isfinite(odd).all() and (odd[:3] < 0.5).all()
 
 
+def test_a_few_wrong_labels_do_little_harm():
+    texts, toxic = labelled(400, 5)
+    fresh, truth = labelled(400, 6)
+    for wrong in (1, 5, 10):
+        told = toxic.copy()
+        told[np.flatnonzero(toxic)[:wrong]] = False
+        found = fit_toxicity(texts, told).scores(pa.array(fresh)) >= 0.5
+        assert found[truth].mean() > 0.9 and found[~truth].mean() < 0.02, wrong
+
+
 def test_words_are_cleaned_and_edged():
     bag = bag_of_words(pa.array(["A.b É,", "", "é ab"]))
     words = [bag.letters[s:e].tobytes().decode() for s, e in zip(bag.start, bag.start[1:])]
     assert [words[i] for i in bag.of] == [" ab ", " é ", " é ", " ab "] and bag.first.tolist() == [0, 2, 2, 4]
+    bag = bag_of_words(pa.array(["a", " b c", "d e fg h", "i\n", "j"]))
+    words = [bag.letters[s:e].tobytes().decode() for s, e in zip(bag.start, bag.start[1:])]
+    assert [words[i].strip() for i in bag.of] == ["a", "bc", "de", "fg", "h", "i", "j"]
 
 
 def test_tables(spark):

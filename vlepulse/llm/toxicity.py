@@ -37,19 +37,38 @@ class Bag(NamedTuple):
     first: np.ndarray
 
 
+def _without(data: np.ndarray, offsets: np.ndarray, dropped: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Texts without the dropped bytes."""
+    return data[~dropped], offsets - np.searchsorted(np.flatnonzero(dropped), offsets)
+
+
+def _between_single_letters(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The spaces that have a word of one letter or digit on either side, in the same text."""
+    space = ~SPACED[data]
+    before, after = np.append(True, space)[:-1], np.append(space, True)[1:]
+    starts = offsets[:-1][np.diff(offsets) > 0]
+    before[starts] = True
+    after[starts[1:] - 1] = True
+    single = ALPHANUMERIC[data] & before & after
+    inner = space & np.append(False, single)[:-1] & np.append(single, False)[1:]
+    inner[starts] = False
+    inner[starts[1:] - 1] = False
+    return inner
+
+
 def bag_of_words(texts: pa.Array) -> Bag:
     """Lower-cased words between spaces, without any other character that is not a letter or digit.
 
-    So ``i.d.i.o.t`` is one word. Each word is set between two spaces, which stand for its ends.
+    So ``i.d.i.o.t`` is one word, and so is ``i d i o t``: single letters in a row belong together. Each word is set
+    between two spaces, which stand for its ends.
     """
     lower = pa.compute.utf8_lower(texts)
     offsets = np.frombuffer(lower.buffers()[1], np.int32, len(lower) + 1, lower.offset * 4).astype(np.int64)
     raw = lower.buffers()[2]
     data = np.frombuffer(raw, np.uint8)[offsets[0]:offsets[-1]] if raw is not None else np.zeros(0, np.uint8)
-    kept = _KEPT[data]
-    before = np.append(0, np.cumsum(kept))
-    clean = pa.StringArray.from_buffers(len(texts), pa.py_buffer(before[offsets - offsets[0]].astype(np.int32)),
-                                        pa.py_buffer(data[kept]))
+    data, offsets = _without(data, offsets - offsets[0], ~_KEPT[data])
+    data, offsets = _without(data, offsets, _between_single_letters(data, offsets))
+    clean = pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
     words = split_words(clean)
     _, some, of = np.unique(words.hash, return_index=True, return_inverse=True)
     size = words.end[some] - words.start[some] + 2
@@ -160,7 +179,8 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, seed: int = 0) -> Toxicity
     """Learn from labelled texts, all of whose sentences carry the label of their text.
 
     Which words make a toxic text so is not labelled: at first those that favour toxic texts most count, then in each
-    round the worst words of each toxic text under the model of the round before. Every word of a clean text is clean.
+    round the worst words of each toxic text under the model of the round before. A word of a clean text is clean unless
+    toxic texts have it far more often, so that a few wrong labels or quotations do little harm.
     With only one label present, every text scores as that label.
     """
     if not len(texts) or toxic.all() or not toxic.any():
@@ -175,7 +195,9 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, seed: int = 0) -> Toxicity
     in_clean = np.bincount(word[~toxic[doc]], minlength=n_words)
     share = toxic.sum() / max(1, (~toxic).sum())
     favour = np.sqrt(in_toxic) * np.log((in_toxic + 0.1) / (share * in_clean + 0.1))
-    clean_words, marks = np.flatnonzero(in_clean), favour.copy()
+    expected = share * in_clean
+    clean = (in_clean > 0) & (in_toxic <= np.maximum(3 * expected, expected + 5 * np.sqrt(expected + 1)))
+    clean_words, marks = np.flatnonzero(clean), favour.copy()
     half = LANDMARKS // 2
     landmarks = np.unique(np.append(np.argsort(-favour)[:half], rng.permutation(n_words)[:half]))
     letters, start = _letters_of(bag, landmarks)
@@ -197,7 +219,7 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, seed: int = 0) -> Toxicity
         rank = np.arange(len(order)) - np.searchsorted(doc[order], doc[order])
         top = order[(rank < 3) & toxic[doc[order]]]
         marked, times = np.unique(word[top], return_counts=True)
-        marked, times = marked[in_clean[marked] == 0], times[in_clean[marked] == 0]
+        marked, times = marked[~clean[marked]], times[~clean[marked]]
         chosen = np.append(marked, hard)
         new = np.setdiff1d(chosen, known)
         mapped = np.concatenate([mapped, *[(word_scores(*_letters_of(bag, part), table) @ root).astype(np.float32)
