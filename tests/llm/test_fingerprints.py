@@ -4,8 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from vlepulse.llm import fingerprints
-from vlepulse.llm.fingerprints import fingerprint, likeness, paragraph_digests
+from vlepulse.llm.fingerprints import fingerprint, likeness, lookup_table, paragraph_digests, read_fingerprint, recovered
 
 
 def test_likeness_is_that_of_the_paragraph_sets(spark):
@@ -18,16 +17,18 @@ def test_likeness_is_that_of_the_paragraph_sets(spark):
             right = left[changed:] + lines(changed)
             pairs.append(("\n".join(left), "\n".join(right)))
     rows = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "id int, a string, b string").select(
-        "id", paragraph_digests(F.col("a")).alias("a"), paragraph_digests(F.col("b")).alias("b"))
-    out = rows.select("id", likeness(F.col("a"), F.col("b")).alias("near"), fingerprint(F.col("a")).alias("fa"),
-                      fingerprint(F.col("b")).alias("fb"), fingerprints._differences(F.col("a"), F.col("b"), 32).alias("first"))
-    for r in out.collect():
-        a, b = (set((t or "").split("\n")) for t in pairs[r.id])
-        assert abs(r.near - len(a & b) / len(a | b)) < 1e-12
+        "id", paragraph_digests(F.col("a")).alias("a"), paragraph_digests(F.col("b")).alias("b")).select(
+        "*", lookup_table(F.col("a")).alias("ta"), lookup_table(F.col("b")).alias("tb"))
+    near = likeness(*map(F.col, ("a", "b", "ta", "tb")))
+    out = rows.select("id", "a", "b", near.alias("near"), fingerprint(F.col("ta")).alias("fa"), fingerprint(F.col("tb")).alias("fb"))
+    stored = recovered(read_fingerprint(F.col("fa")), read_fingerprint(F.col("fb")))
+    for r in out.withColumn("only", stored).collect():
+        a, b = ({line for line in (t or "").split("\n") if line} for t in pairs[r.id])
+        assert abs(r.near - (len(a & b) / len(a | b) if a | b else 1)) < 1e-12
         assert (r.fa == r.fb) == (a == b)
-        if r["first"] is not None:  # a small table either tells the truth or fails
-            assert tuple(r["first"]) == (len(a - b), len(b - a))
-        assert r["first"] is not None or len(a ^ b) > 10
+        if r.only is not None:  # the stored texts alone either tell the differing digests or fail
+            assert (set(r.only.left), set(r.only.right)) == (set(r.a) - set(r.b), set(r.b) - set(r.a))
+        assert r.only is not None or len(a ^ b) > 40
 
 
 def test_half_edited_single_lines_stay_alike(spark):
@@ -37,7 +38,9 @@ def test_half_edited_single_lines_stay_alike(spark):
     texts += [" ".join([word()] * size) for size in (30, 900)]
     half = lambda text, other: text[:len(text) // 2 + 1] + other[:len(text) // 2]
     rows = [(i, t, half(t, texts[i - 1]), texts[i - 1]) for i, t in enumerate(texts)]
-    digests = [paragraph_digests(F.col(c)) for c in ("text", "edited", "other")]
-    out = spark.createDataFrame(rows, "id int, text string, edited string, other string").select(
-        "id", likeness(digests[0], digests[1]).alias("edited"), likeness(digests[0], digests[2]).alias("other")).collect()
+    columns = ("text", "edited", "other")
+    digests = spark.createDataFrame(rows, "id int, text string, edited string, other string").select(
+        *[paragraph_digests(F.col(c)).alias(c) for c in columns])
+    tables = digests.select("*", *[lookup_table(F.col(c)).alias(f"{c}_table") for c in columns])
+    out = tables.select(*[likeness(*map(F.col, ("text", c, "text_table", f"{c}_table"))).alias(c) for c in columns[1:]]).collect()
     assert min(r.edited for r in out) > 0.1 and max(r.other for r in out) < 0.05

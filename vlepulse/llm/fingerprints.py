@@ -6,30 +6,24 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, functions as F
 
-#: Cells of the fingerprint that is kept.
-CELLS = 16
-#: Lines are cut before words whose hash is a multiple of this, and at these word counts from their start.
-CUT, FIRST_CUTS = 12, tuple(4 ** i for i in range(1, 13))
-#: A comparison starts with so many cells for each passage of the two documents; later ones have twice and eight times as many.
+#: The kept table has three parts with ``2 ** KEPT_BITS`` cells each.
+KEPT_BITS = 5
+#: Passages end with their line, where a character comes again after one other, or at last after 900 characters; so an
+#: edit changes only the passages near it. The first 80 characters of a text are cut finer to give short texts several.
+PASSAGE = r"(?<=\A[\s\S]{0,80})[^\n]{1,12}|[^\n]{300,900}?([^\n])[^\n]\1|[^\n]{1,900}"
+#: When the kept tables are too small, larger ones start with so many cells for each passage of the two documents; later
+#: ones have twice and eight times as many.
 ROOM, LARGER = 1.5, (1, 2, 8)
 #: Bits of a digest that can place it in each of the three parts of a table, and steps of peeling at most.
 PLACE_BITS, STEPS = 20, 36
-_CELL = "struct<n: int, key: bigint, mark: bigint>"
+_CELLS = "array<struct<n: int, key: bigint, mark: int>>"
+_FOUND = "struct<left: array<bigint>, right: array<bigint>>"
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Distinct 64-bit digests of the passages of a text; a null text counts as empty.
-
-    Passages end with their line and before words chosen by their own hash, so an edit changes only the passages that
-    it touches. The cuts near the start give short and monotonous lines passages, too.
-    """
-    def passages(line: Column) -> Column:
-        words = F.transform(F.split(line, " "), lambda word, i: F.when(
-            (i > 0) & ((F.pmod(F.xxhash64(word), F.lit(CUT)) == 0) | i.isin(*FIRST_CUTS)), F.concat(F.lit("\n"), word)).otherwise(word))
-        return F.split(F.array_join(words, " "), " \n")
-
-    lines = F.split(F.coalesce(text, F.lit("")), "\n")
-    return F.array_sort(F.array_distinct(F.transform(F.flatten(F.transform(lines, passages)), lambda part: F.xxhash64(part))))
+    """Distinct 64-bit digests of the passages of a text, sorted; a null text and one of line ends alone have none."""
+    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PASSAGE), F.lit(0))
+    return F.sort_array(F.array_distinct(F.transform(found, lambda passage: F.xxhash64(passage))))
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -37,16 +31,12 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _mark(key: Column) -> Column:
-    return F.xxhash64(key, F.lit("mark"))
-
-
 def _cell(n: Column, key: Column, mark: Column) -> Column:
-    return F.struct(n.alias("n"), key.alias("key"), mark.alias("mark")).cast(_CELL)
+    return F.struct(n.alias("n"), key.alias("key"), mark.alias("mark"))
 
 
 def _empty() -> Column:
-    return _cell(*[F.lit(0)] * 3)
+    return _cell(F.lit(0), F.lit(0).cast("long"), F.lit(0))
 
 
 def _less(cell: Column, other: Column) -> Column:
@@ -62,28 +52,26 @@ def _dealt(items: Column, part: Column, bits: Column, key: Callable[[Column], Co
             F.filter(some, lambda x: key(x).bitwiseAND(mask) == 0), F.filter(some, lambda x: key(x).bitwiseAND(mask) != 0))))))
 
 
-def _table(digests: Column, bits: Column) -> Column:
-    """Three parts of ``2 ** bits`` cells; each digest lies in one cell of each part."""
-    def cell(keys: Column) -> Column:
-        def xor(of: Callable[[Column], Column]) -> Column:
-            return F.aggregate(keys, F.lit(0).cast("long"), lambda total, key: total.bitwiseXOR(of(key)))
+def lookup_table(digests: Column, bits: Column | None = None) -> Column:
+    """Three parts of ``2 ** bits`` cells (``2 ** KEPT_BITS`` by default); each digest lies in one cell of each part."""
+    bits = F.lit(KEPT_BITS) if bits is None else bits
 
-        return F.when(F.size(keys) == 0, _empty()).otherwise(_cell(F.size(keys), xor(lambda key: key), xor(_mark)))
+    def cell(keys: Column) -> Column:
+        key = F.aggregate(keys, F.lit(0).cast("long"), lambda total, key: total.bitwiseXOR(key))
+        mark = F.aggregate(keys, F.lit(0), lambda total, key: total.bitwiseXOR(F.hash(key)))
+        return F.when(F.size(keys) == 0, _empty()).otherwise(_cell(F.size(keys), key, mark))
 
     return F.transform(F.array(*map(F.lit, range(3))), lambda part: F.transform(_dealt(digests, part, bits), cell))
 
 
-def _subtracted(left: Column, right: Column) -> Column:
-    return F.zip_with(left, right, lambda a, b: F.zip_with(a, b, _less))
-
-
 def _peeled(table: Column, bits: Column) -> Column:
-    """The items of a table, or null if it is too full to tell.
+    """The items of a table that is the difference of two, by the side that has them; null if it is too full to tell.
 
-    A cell with a single item shows it; each step takes such items of one part out of the other two.
+    A cell with a single item shows it; each step takes such items of one part out of the other two. A cell that looks
+    single by chance leaves the table filled, so it can't give a wrong result.
     """
     def pure(c: Column) -> Column:
-        return (F.abs(c["n"]) == 1) & (c["mark"] == _mark(c["key"]))
+        return (F.abs(c["n"]) == 1) & (c["mark"] == F.hash(c["key"]))
 
     def step(state: Column, t: Column) -> Column:
         own, others = state["parts"][0], [state["parts"][1], state["parts"][2]]
@@ -93,47 +81,69 @@ def _peeled(table: Column, bits: Column) -> Column:
             left = [F.zip_with(cells, lists, lambda c, some: F.when(F.size(some) == 0, c).otherwise(F.aggregate(some, c, _less)))
                     for cells, lists in zip(others, dealt)]
             rest = F.transform(own, lambda c: F.when(pure(c), _empty()).otherwise(c))
-            some = F.size(found) > 0
-            return F.struct(F.when(some, F.array(*left, rest)).otherwise(F.array(*others, own)).alias("parts"),
-                            F.concat(state["found"], found).alias("found"),
-                            F.when(some, 0).otherwise(state["idle"] + 1).alias("idle"))
+            return F.when(F.size(found) > 0, F.struct(
+                F.array(*left, rest).alias("parts"), F.concat(state["found"], found).alias("found"), F.lit(0).alias("idle"),
+            )).otherwise(F.struct(F.array(*others, own).alias("parts"), state["found"].alias("found"),
+                                  (state["idle"] + 1).alias("idle")))
 
         return F.when(state["idle"] < 3, _with(F.filter(own, pure), taken)).otherwise(state)
 
     def result(state: Column) -> Column:
-        return F.when(~F.exists(F.flatten(state["parts"]), lambda c: (c["n"] != 0) | (c["key"] != 0)), state["found"])
+        sides = [F.transform(F.filter(state["found"], lambda x: x["n"] == n), lambda x: x["key"]) for n in (1, -1)]
+        filled = F.exists(F.flatten(state["parts"]), lambda c: (c["n"] != 0) | (c["key"] != 0))
+        return F.when(~filled, F.struct(sides[0].alias("left"), sides[1].alias("right")))
 
-    start = F.struct(table.alias("parts"), F.array().cast(f"array<{_CELL}>").alias("found"), F.lit(0).alias("idle"))
+    start = F.struct(table.alias("parts"), F.array().cast(_CELLS).alias("found"), F.lit(0).alias("idle"))
     return F.aggregate(F.sequence(F.lit(0), F.lit(STEPS - 1)), start, step, result)
 
 
-def _bits(cells: Column) -> Column:
-    """For tables of at least so many cells."""
-    return F.least(F.greatest(F.ceil(F.log2(cells / 3)), F.lit(2)), F.lit(PLACE_BITS)).cast("int")
+def recovered(left: Column, right: Column, bits: Column | None = None) -> Column:
+    """The digests that only the left and only the right of two tables of one size holds, from the tables alone.
+
+    Null if they differ in more than such tables can tell.
+    """
+    return _peeled(F.zip_with(left, right, lambda a, b: F.zip_with(a, b, _less)), F.lit(KEPT_BITS) if bits is None else bits)
+
+
+def fingerprint(table: Column) -> Column:
+    """A lookup table as text: number, key and mark of each cell in hexadecimal; nothing for an empty cell."""
+    return F.array_join(F.transform(F.flatten(table), lambda c: F.when(c["n"] == 0, F.lit("")).otherwise(F.concat_ws(
+        ".", F.hex(c["n"]), F.hex(c["key"]), F.hex(c["mark"].cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))))), "-")
 
 
-def fingerprint(digests: Column) -> Column:
-    """The table of a document's passages as text: number, keys and marks of each cell in hexadecimal."""
-    cells = F.flatten(_table(digests, _bits(F.lit(CELLS))))
-    return F.array_join(F.transform(cells, lambda c: F.concat(
-        F.hex(c["n"]), F.lit("."), F.hex(c["key"].bitwiseXOR(c["mark"])))), "-")
+def read_fingerprint(text: Column) -> Column:
+    """The lookup table that a text written by :func:`fingerprint` holds."""
+    def number(digits: Column) -> Column:
+        return F.conv(digits, 16, -10).cast("long")
 
+    def cell(written: Column) -> Column:
+        parts = F.split(written, r"\.")
+        mark = number(parts[2])
+        return F.when(written == "", _empty()).otherwise(_cell(
+            number(parts[0]).cast("int"), number(parts[1]),
+            F.when(mark >= 1 << 31, mark - (1 << 32)).otherwise(mark).cast("int")))
 
-def _differences(left: Column, right: Column, cells: Column | int) -> Column:
-    """How many passages only the left and only the right document has; null if the table was too small to tell."""
-    found = _with(_bits(F.lit(cells)), lambda bits: _peeled(_subtracted(_table(left, bits), _table(right, bits)), bits))
-    return _with(found, lambda some: F.when(some.isNotNull(), F.struct(
-        F.size(F.filter(some, lambda x: x["n"] == 1)).alias("left"), F.size(F.filter(some, lambda x: x["n"] == -1)).alias("right"))))
+    cells, size = F.split(text, "-"), 1 << KEPT_BITS
+    return F.transform(F.array(*[F.lit(1 + size * p) for p in range(3)]), lambda at: F.transform(F.slice(cells, at, size), cell))
 
 
-def likeness(left: Column, right: Column) -> Column:
-    """Shared passages of two documents as a part of all of theirs, from 0 to 1, given their digests.
+def differences(left: Column, right: Column, left_table: Column, right_table: Column) -> Column:
+    """The digests that only the left and only the right of two documents has, given their digests and kept tables.
 
-    The tables of both are subtracted and peeled; if that fails, larger tables follow. Should all fail, the whole lists
-    are compared.
+    The tables are subtracted and peeled; if that fails, larger tables follow. Should all fail, the whole lists are
+    compared.
     """
-    lists = F.struct(F.size(F.array_except(left, right)).alias("left"), F.size(F.array_except(right, left)).alias("right"))
-    attempts = [_differences(left, right, (F.size(left) + F.size(right)) * ROOM * more) for more in LARGER]
-    only = F.when(left == right, F.struct(F.lit(0).alias("left"), F.lit(0).alias("right"))).otherwise(
-        F.coalesce(*attempts, lists))
-    return _with(only, lambda d: (F.size(left) - d["left"]) / (F.size(left) + d["right"]))
+    def larger(more: int) -> Column:
+        cells = (F.size(left) + F.size(right)) * ROOM * more
+        bits = F.least(F.greatest(F.ceil(F.log2(cells / 3)), F.lit(KEPT_BITS)), F.lit(PLACE_BITS)).cast("int")
+        return _with(bits, lambda b: recovered(lookup_table(left, b), lookup_table(right, b), b))
+
+    lists = F.struct(F.array_except(left, right).alias("left"), F.array_except(right, left).alias("right"))
+    return F.when(left == right, F.struct(F.array().alias("left"), F.array().alias("right")).cast(_FOUND)).otherwise(
+        F.coalesce(recovered(left_table, right_table), *[larger(more) for more in LARGER], lists))
+
+
+def likeness(left: Column, right: Column, left_table: Column, right_table: Column) -> Column:
+    """Shared passages of two documents as a part of all of theirs, from 0 to 1; 1 if neither has any."""
+    return _with(differences(left, right, left_table, right_table), lambda only: F.coalesce(F.try_divide(
+        F.size(left) - F.size(only["left"]), F.size(left) + F.size(only["right"])), F.lit(1.0)))
