@@ -7,8 +7,7 @@
 
 Late rows, however late, must still count, so no watermark ever drops state:
 activity features are kept as mergeable day bitmaps in a :class:`FeatureStore`,
-(presentation, day, student) aggregates in the state store, which is
-checkpointed with the query. Every sink writes one folder per micro-batch id, so
+the days on which a student was seen as bitmaps beside the daily table. Every sink writes one folder per micro-batch id, so
 a batch replayed after a restart overwrites its own earlier attempt.
 """
 
@@ -75,28 +74,43 @@ def stream_daily_presentation_clicks(spark: SparkSession, source: str, out: str,
                                      files_per_batch: int = 1) -> None:
     """Keep ``out/daily`` current: rows, clicks and distinct students per presentation and day.
 
-    Distinct students are exact: the state holds one (presentation, day,
-    student) aggregate, and each batch recounts only the days it touched.
+    Distinct students are exact: ``out/seen`` marks each student's days as bits, 64 days a row, and a batch adds only
+    the days that no earlier batch had. What each batch adds is stored by itself; :func:`daily_table` sums it up.
     """
-    per_student = click_stream(spark, source, files_per_batch).groupBy(*DAY_KEY, "id_student").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.sum("sum_click").cast("bigint").alias("clicks"))
+    student = [*PRESENTATION_KEY, "id_student", "span"]
+    day = F.col("date")
+    bit = F.coalesce(F.call_function("shiftleft", F.lit(1).cast("bigint"), day.bitwiseAND(63)), F.lit(1).cast("bigint"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        keyed_log.write_batch(batch, f"{out}/student_days", batch_id, DAY_KEY)
-        current = keyed_log.latest(keyed_log.read_all(spark, f"{out}/student_days"),
-                                   [*DAY_KEY, "id_student"], ["n_rows", "clicks"])
-        touched = batch.select(*DAY_KEY).distinct()
-        days = current.join(touched, DAY_KEY, "left_semi").groupBy(*DAY_KEY).agg(
-            F.sum("n_rows").cast("bigint").alias("n_rows"), F.sum("clicks").cast("bigint").alias("total_clicks"),
-            F.count(F.lit(1)).alias("n_students"))
-        keyed_log.write_batch(days, f"{out}/daily", batch_id, DAY_KEY)
+        batch.persist()
+        marked = batch.groupBy(*PRESENTATION_KEY, "id_student", F.shiftright(day, 6).alias("span")).agg(
+            F.bit_or(bit).alias("days")).withColumn("old", F.lit(0).cast("bigint"))
+        if batch_id and keyed_log.has_batches(spark, f"{out}/seen"):
+            seen = keyed_log.read_all(spark, f"{out}/seen").where(F.col("batch_id") < batch_id)
+            marked = marked.unionByName(seen.select(*student, F.lit(0).cast("bigint").alias("days"), F.col("days").alias("old")))
+        added = marked.groupBy(*student).agg(F.bit_or("days").alias("days"), F.bit_or("old").alias("old")).select(
+            *student, F.col("days").bitwiseAND(F.bitwise_not("old")).alias("days")).where("days != 0")
+        keyed_log.write_batch(added, f"{out}/seen", batch_id)
+        new = spark.read.schema(added.schema).parquet(f"{out}/seen/batch_id={batch_id}")
+        per_day = F.array(*[F.sum(F.shiftright("days", i).bitwiseAND(1)) for i in range(64)])
+        students = new.groupBy(*PRESENTATION_KEY, "span").agg(per_day.alias("_n")).select(
+            *PRESENTATION_KEY, "span", F.posexplode("_n").alias("_day", "n_students")).where("n_students > 0").select(
+            *PRESENTATION_KEY, (F.col("span") * 64 + F.col("_day")).cast("int").alias("date"),
+            F.lit(0).cast("bigint").alias("n_rows"), F.lit(None).cast("bigint").alias("total_clicks"), "n_students")
+        totals = batch.groupBy(*DAY_KEY).agg(F.count(F.lit(1)).alias("n_rows"), F.sum("sum_click").alias("total_clicks"),
+                                             F.lit(0).cast("bigint").alias("n_students"))
+        keyed_log.write_batch(_daily_sums(totals.unionByName(students)), f"{out}/daily", batch_id)
+        batch.unpersist()
+
+    _run(click_stream(spark, source, files_per_batch), sink, checkpoint)
+
 
-    _run(per_student, sink, checkpoint, "update")
+def _daily_sums(days: DataFrame) -> DataFrame:
+    return days.groupBy(*DAY_KEY).agg(*[F.sum(c).cast("bigint").alias(c) for c in ("n_rows", "total_clicks", "n_students")])
 
 
 def daily_table(spark: SparkSession, out: str) -> DataFrame:
-    return keyed_log.latest(keyed_log.read_all(spark, f"{out}/daily"), DAY_KEY,
-                            ["n_rows", "total_clicks", "n_students"])
+    return _daily_sums(keyed_log.read_all(spark, f"{out}/daily"))
 
 
 class FeatureStore:
