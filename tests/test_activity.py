@@ -112,3 +112,13 @@ def test_odd_tables_build(spark, data_dir):
     keys = b.readable.select("code_module", "code_presentation", "id_student")
     assert keys.count() == keys.distinct().count()
     assert b.readable.where("imd_band IS NULL").count() == 0
+
+
+def test_day_sketches_are_never_shuffled(small):
+    """Sketches of many enrolments would fill a task's memory; each task makes those of its own enrolments only."""
+    from vlepulse.operators.approx import approx_active_days
+
+    found = approx_active_days(small["student_vle"], small["vle"])
+    assert sorted(tuple(r)[2:] for r in found.collect()) == [(1, 1), (1, 2), (2, 1), (3, 1)]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.index("approx_count_distinct") < plan.index("REPARTITION_BY_COL")

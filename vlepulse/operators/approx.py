@@ -24,9 +24,12 @@ STUDENTS_RSD = 0.005
 
 
 def approx_active_days(clicks: DataFrame, sites: DataFrame, rsd: float = DAYS_RSD) -> DataFrame:
-    """Estimated distinct active days per enrolment over its typed click rows: n_days_est."""
-    typed = typed_clicks(clicks, sites)
-    return typed.groupBy(*ENROLMENT_KEY).agg(
+    """Estimated distinct active days per enrolment over its typed click rows: n_days_est.
+
+    Repeated days go first and an enrolment's rows meet in one task, which so keeps sketches only of its own enrolments.
+    """
+    days = typed_clicks(clicks, sites).select(*ENROLMENT_KEY, "date").distinct()
+    return days.repartition(*ENROLMENT_KEY).groupBy(*ENROLMENT_KEY).agg(
         F.greatest(F.lit(1), F.approx_count_distinct("date", rsd)).cast("bigint").alias("n_days_est"))
 
 
