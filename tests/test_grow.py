@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from vlepulse.ml.forest import grid_search
+from vlepulse.ml.forest import grid_search, spread
 from vlepulse.ml.grow import Fit, grow
 from vlepulse.ml.trees import cut, forest_predict, subforest_scores
 
@@ -46,3 +46,7 @@ def test_every_setting_is_scored(rows):
     found = result.table.collect()
     assert len(found) == 32 and sum(r["is_best"] for r in found) == 1
     assert all(0.5 < r["mean_auc"] <= 1 for r in found)
+
+
+def test_training_rows_are_dealt_over_all_cores(spark, rows):
+    assert spread(rows[0].coalesce(1)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
