@@ -3,9 +3,9 @@
 import numpy as np
 import pytest
 
-from vlepulse.ml.forest import grid_search, spread
+from vlepulse.ml.forest import assemble, class1_probability, fit_classifier, grid_search, spread
 from vlepulse.ml.grow import Fit, grow
-from vlepulse.ml.trees import cut, forest_predict, subforest_scores
+from vlepulse.ml.trees import cut, forest_from_nodes, forest_predict, node_table, subforest_scores
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +50,19 @@ def test_every_setting_is_scored(rows):
 
 def test_training_rows_are_dealt_over_all_cores(spark, rows):
     assert spread(rows[0].coalesce(1)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_a_grown_forest_is_stored_as_an_mllib_model(spark, rows, tmp_path):
+    data, x, _ = rows
+    setting = {"num_trees": 30, "max_depth": 3, "max_features": 2, "min_samples_split": 2, "bootstrap": True}
+    model = fit_classifier(data, ["a", "b", "c"], "label", setting, f"{tmp_path}/model")
+    whole = forest_from_nodes(node_table(spark, f"{tmp_path}/model-whole"), 3)
+    assert whole.n_trees == model.getNumTrees == 30 and whole.depth.max() == 3
+    assert (whole.count[whole.roots] > 400).all()
+    # Both children of a node hold its rows.
+    inner = whole.feature >= 0
+    assert (whole.count[whole.left[inner]] + whole.count[whole.right[inner]] == whole.count[inner]).all()
+    scored = class1_probability(model, assemble(data, ["a", "b", "c"], keep=["a", "b", "c"]), ["a", "b", "c"]).toPandas()
+    assert np.allclose(scored["probability"], forest_predict(cut(whole, 3), scored[["a", "b", "c"]].to_numpy()))
+    weights = model.featureImportances.toArray()
+    assert weights.argmax() == 0 and weights.min() >= 0 and weights.sum() == pytest.approx(1)
