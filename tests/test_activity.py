@@ -122,3 +122,19 @@ def test_day_sketches_are_never_shuffled(small):
     assert sorted(tuple(r)[2:] for r in found.collect()) == [(1, 1), (1, 2), (2, 1), (3, 1)]
     plan = found._jdf.queryExecution().sparkPlan().toString()
     assert plan.index("approx_count_distinct") < plan.index("REPARTITION_BY_COL")
+
+
+def test_rollup_groups_the_log_by_numbers(spark, small):
+    """Made-up clicks on far days, on sites of an unlisted type, and without a student or a day."""
+    kinds = [*SITES, (30, "AAA", "2013J", "podcast", None, None)]
+    rows = [*CLICKS, ("AAA", "2013J", 1, 30, 9, 8), ("AAA", "2013J", 1, 10, 2 ** 31 - 1, 1), ("AAA", "2013J", 1, 11, -2 ** 31, 1),
+            ("AAA", "2013J", None, 10, 3, 1), ("AAA", "2013J", 2, 10, None, 5)]
+    clicks = spark.createDataFrame(rows, "code_module STRING, code_presentation STRING, id_student BIGINT, id_site BIGINT, "
+                                         "date INT, sum_click INT")
+    sites = spark.createDataFrame(kinds, raw_schema("vle"))
+    got = activity.activity_features(clicks, sites)
+    want = activity.pivot_spans(activity.activity_spans(activity.typed_clicks(clicks, sites)))
+    assert got.schema.simpleString() == want.schema.simpleString()
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+    exchanged = got._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")[1]
+    assert "Aggregate [id_student" in exchanged and "Aggregate [code_module" not in exchanged
