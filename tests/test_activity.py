@@ -138,3 +138,17 @@ def test_rollup_groups_the_log_by_numbers(spark, small):
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
     exchanged = got._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")[1]
     assert "Aggregate [id_student" in exchanged and "Aggregate [code_module" not in exchanged
+
+
+def test_repeated_clicks_on_known_and_unknown_sites(spark, small):
+    """Made-up copies on a known site, on an unknown one and on one without a number; near copies do not count."""
+    from vlepulse.operators.profiling import repeated_clicks
+
+    rows = [*CLICKS, ("AAA", "2013J", 2, 99, 4, 9), ("AAA", "2013J", 2, 98, 4, 9), ("AAA", "2014J", 2, 99, 4, 9),
+            *[("AAA", "2013J", 2, None, 4, 9)] * 3, *[("AAA", "2013J", 2, 10, None, 1)] * 2]
+    clicks = spark.createDataFrame(rows, "code_module STRING, code_presentation STRING, id_student BIGINT, id_site BIGINT, "
+                                         "date INT, sum_click INT")
+    found = repeated_clicks(clicks, small["vle"])
+    assert found.first()[0] == 5
+    log = [x for x in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [_site" in x]
+    assert log and "code_module" not in log[0].split("]")[0]

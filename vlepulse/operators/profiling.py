@@ -6,7 +6,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from vlepulse.operators.activity import span_measures
 from vlepulse.schemas import ENROLMENT_KEY, SITE_KEY
 
 
@@ -45,6 +47,17 @@ def repeated_rows(df: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("failing_rows"))
 
 
+def repeated_clicks(clicks: DataFrame, sites: DataFrame) -> DataFrame:
+    """:func:`repeated_rows` of the click log, shuffling less of it: known sites are numbers, and 64 days are bits of one row."""
+    keys = sites.select(*SITE_KEY).distinct()  # few enough to be numbered in one task
+    numbered = clicks.join(keys.withColumn("_site", F.dense_rank().over(Window.orderBy(*SITE_KEY))), SITE_KEY, "left")
+    unknown = F.when(F.col("_site").isNull(), F.struct(*SITE_KEY)).alias("_unknown")
+    rest = [c for c in clicks.columns if c not in (*SITE_KEY, "date")]
+    spans = numbered.groupBy("_site", unknown, *rest, F.shiftright("date", 6).alias("_span")).agg(*span_measures("date", "sum_click")[:2])
+    distinct = F.coalesce(F.bit_count("days"), F.lit(1))  # rows without a day differ in nothing else
+    return spans.agg(F.coalesce(F.sum(F.col("n_rows") - distinct), F.lit(0)).alias("failing_rows"))
+
+
 def validation_report(t: dict[str, DataFrame]) -> DataFrame:
     """Count raw rows breaking key, reference, repetition and time rules; one row per (table, rule).
 
@@ -80,7 +93,7 @@ def validation_report(t: dict[str, DataFrame]) -> DataFrame:
             clicks.join(lengths, ["code_module", "code_presentation"], "inner").where(F.col("date") > F.col("_len")))),
         _rule("student_vle", "after_withdrawal", _sum(
             daily.join(withdrawals, ENROLMENT_KEY, "inner").where(F.col("date") > F.col("_unreg")))),
-        _rule("student_vle", "repeated_row", repeated_rows(clicks)),
+        _rule("student_vle", "repeated_row", repeated_clicks(clicks, sites)),
         _rule("student_info", "repeated_row", repeated_rows(info)),
         _rule("student_info", "null_imd_band", _count(info.where(F.col("imd_band").isNull()))),
         _rule("student_info", "no_registration", _count(info.join(reg_keys, ENROLMENT_KEY, "left_anti"))),
