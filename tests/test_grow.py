@@ -5,7 +5,7 @@ import pytest
 
 from vlepulse.ml.forest import assemble, class1_probability, fit_classifier, grid_search, spread
 from vlepulse.ml.grow import Fit, grow
-from vlepulse.ml.trees import cut, forest_from_nodes, forest_predict, node_table, subforest_scores
+from vlepulse.ml.trees import cut, forest_from_nodes, forest_predict, node_table, score_subforests, subforest_scores
 
 
 @pytest.fixture(scope="module")
@@ -66,3 +66,14 @@ def test_a_grown_forest_is_stored_as_an_mllib_model(spark, rows, tmp_path):
     assert np.allclose(scored["probability"], forest_predict(cut(whole, 3), scored[["a", "b", "c"]].to_numpy()))
     weights = model.featureImportances.toArray()
     assert weights.argmax() == 0 and weights.min() >= 0 and weights.sum() == pytest.approx(1)
+
+
+def test_each_row_gets_the_scores_of_all_settings_at_once(rows):
+    data, x, y = rows
+    fit = Fit(-1, 2, True)
+    forest = grow(data, ["a", "b", "c"], "label", "fold", [fit], 6, 3, 1)[fit]
+    scored = score_subforests(data, ["a", "b", "c"], forest, [2, 6], [1, 3], [2, 60], ["label"]).toPandas()
+    assert (scored["label"] == y).all()
+    scores = np.stack(scored["scores"])
+    whole = [forest_predict(cut(forest, depth, size), x) for depth in (1, 3) for size in (2, 60)]
+    assert scores.shape[1] == 8 and np.allclose(scores[:, 4:], np.stack(whole, axis=1))
