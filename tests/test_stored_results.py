@@ -42,3 +42,9 @@ def test_half_written_grid_is_made_again(spark, tmp_path, monkeypatch):
     assert job.best_setting()["num_trees"] == 400 and not made
     os.remove(tmp_path / "grid" / "_SUCCESS")
     assert job.best_setting()["num_trees"] == 400 and made == [1]
+
+
+def test_tables_are_stored_compressed_with_zstd(spark, tmp_path):
+    write_table(spark.range(1000).coalesce(1), f"{tmp_path}/table")
+    assert [f for f in os.listdir(f"{tmp_path}/table") if f.endswith(".parquet")][0].endswith(".zstd.parquet")
+    assert spark.read.parquet(f"{tmp_path}/table").count() == 1000
