@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 
 from vlepulse.ml.forest import assemble, class1_probability, fit_classifier, grid_search, spread
-from vlepulse.ml.grow import Fit, grow
-from vlepulse.ml.trees import cut, forest_from_nodes, forest_predict, node_table, score_subforests, subforest_scores
+from vlepulse.ml.grow import Above, Fit, grow
+from vlepulse.ml.trees import cut, forest_from_nodes, forest_predict, node_table, places, score_subforests, subforest_scores
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +39,16 @@ def test_first_split_has_the_greatest_gain_outside_the_fold(rows):
         assert np.allclose(scores, forest_predict(cut(forest, depth, size), x))
 
 
+def test_packed_answers_lead_rows_to_the_nodes_of_a_plain_walk():
+    rng = np.random.default_rng(3)
+    codes, size = rng.integers(0, 128, (4, 1001), dtype=np.uint8), 15
+    feature, split = rng.integers(0, 4, size), rng.integers(0, 64, size)
+    node = np.zeros(1001, dtype=int)
+    for _ in range(4):
+        node = 2 * node + 1 + (codes[feature[node], np.arange(1001)] // 2 > split[node])
+    assert (places(Above(codes), list(zip(feature.tolist(), split.tolist())), 4, 1001) == node - size).all()
+
+
 def test_every_setting_is_scored(rows):
     grid = {"num_trees": [3, 5], "max_depth": [1, 3], "max_features": ["sqrt", "log2"], "min_samples_split": [6, 60],
             "bootstrap": [True, False]}
