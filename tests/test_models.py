@@ -22,6 +22,19 @@ def test_metrics_reproduce_stored_confusion(spark):
     assert m["accuracy"] == pytest.approx(0.8239574090505768, abs=1e-12)
 
 
+def test_auc_of_groups_ranked_in_parts(spark):
+    rng = np.random.default_rng(4)
+    rows = [(int(g), int(y), float(v)) for g, y, v in zip(rng.integers(0, 3, 900), rng.integers(0, 2, 900), rng.integers(0, 40, 900) / 40)]
+    rows += [(7, 1, 0.5), (7, 1, 0.9)]  # a group of one class
+    df = spark.createDataFrame(rows, "g INT, y INT, s DOUBLE")
+    got = {r["g"]: r for r in metrics.probability_auc_in_parts(df, "y", "s", ["g"], F.floor(F.col("s") * 16)).collect()}
+    for g in range(3):
+        pos, neg = (np.array([v for h, y, v in rows if h == g and y == c]) for c in (1, 0))
+        want = ((pos[:, None] > neg).sum() + 0.5 * (pos[:, None] == neg).sum()) / (len(pos) * len(neg))
+        assert got[g]["auc"] == pytest.approx(want, abs=1e-12) and got[g]["n_pos"] == len(pos)
+    assert got[7]["auc"] is None and got[7]["n_neg"] == 0
+
+
 def test_probability_auc_brute_force(spark):
     rng = np.random.default_rng(3)
     y = rng.integers(0, 2, 300)
