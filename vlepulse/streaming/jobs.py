@@ -21,6 +21,8 @@ from vlepulse.schemas import ACTIVITY_TYPES, ENROLMENT_KEY, PRESENTATION_KEY, SI
 from vlepulse.streaming import keyed_log
 
 DAY_KEY = [*PRESENTATION_KEY, "date"]
+#: The most sites that a task keeps in memory to look up the types of its clicks; at least Spark's advisory partition size.
+HASHED_SITES = "64m"
 
 
 def click_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
@@ -30,7 +32,12 @@ def click_stream(spark: SparkSession, source: str, files_per_batch: int = 1) ->
 
 
 def _run(stream: DataFrame, sink, checkpoint: str, output_mode: str = "append") -> None:
-    query = (stream.writeStream.outputMode(output_mode).foreachBatch(sink)
+    def run(batch: DataFrame, batch_id: int) -> None:
+        # Where the sites are too many to broadcast, each task looks up its own part of them, rather than sort its clicks.
+        batch.sparkSession.conf.set("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", HASHED_SITES)
+        sink(batch, batch_id)
+
+    query = (stream.writeStream.outputMode(output_mode).foreachBatch(run)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
