@@ -45,14 +45,13 @@ def _run(stream: DataFrame, sink, checkpoint: str, output_mode: str = "append")
 def ingest_clicks(spark: SparkSession, source: str, sites: DataFrame, out: str, checkpoint: str,
                   files_per_batch: int = 1) -> None:
     """Append typed rows (with activity type) to ``out/typed`` and unknown-site rows to ``out/quarantine``."""
-    kinds = site_types(sites)
-    keys = sites.select(*SITE_KEY).distinct()
+    kinds = site_types(sites).withColumn("_known", F.lit(True))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        keyed_log.write_batch(batch.join(kinds, SITE_KEY, "inner"), f"{out}/typed", batch_id)
-        keyed_log.write_batch(batch.join(keys, SITE_KEY, "left_anti"), f"{out}/quarantine", batch_id)
-        batch.unpersist()
+        met = batch.join(kinds, SITE_KEY, "left").persist()  # both tables come from one join
+        keyed_log.write_batch(met.where("_known").drop("_known"), f"{out}/typed", batch_id)
+        keyed_log.write_batch(met.where("_known is null").drop("_known", "activity_type"), f"{out}/quarantine", batch_id)
+        met.unpersist()
 
     _run(click_stream(spark, source, files_per_batch), sink, checkpoint)
 
