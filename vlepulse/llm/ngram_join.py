@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField
 
 from .batches import add_columns, whole_groups
 from .components import connected_components
+from .marks import with_marks
 from .storage import saved
 from .words import mixed, ngram_hashes, room, split_words
 
@@ -251,14 +252,15 @@ def join_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_c
 
     met = _in_blocks(_buckets(sets), "bucket").join(sets.select("key", "tokens"), "key")
     roots = connected_components(_by_task(met, _alike, "a long, b long", 20_000))
-    clusters = _in_blocks(saved(roots.select(F.col("node").alias("key"), F.col("root").alias("cluster")), "set-clusters"),
-                          "cluster").join(sets.select("key", "members", "least.row_hash"), "key")
+    clusters = saved(_in_blocks(saved(roots.select(F.col("node").alias("key"), F.col("root").alias("cluster")), "set-clusters"),
+                                "cluster").join(sets.select("key", "members", "least.row_hash"), "key"), "clustered-sets")
 
     def whole_sets(texts: pa.Array) -> list[pa.Array]:
         values, first = ngram_sets(texts)
         return [pa.ListArray.from_arrays(first.astype(np.int32), values)]
 
-    texts = source.select("text", "row_hash").join(clusters, "row_hash")
+    needed = with_marks(source.select("text", "row_hash"), "row_hash", clusters, "needed").where("needed").drop("needed")
+    texts = needed.join(clusters, "row_hash")
     grams = add_columns(texts, "text", [StructField("grams", ArrayType(LongType()))], whole_sets,
                         ["key", "members", "block", "blocks", "tasks"])
     found = saved(_by_task(grams, _linked, "key long, links long, root long, split boolean", BLOCK), "linked-sets")
@@ -287,14 +289,17 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
 
     Rows repeated with the same id and text come out once.
     """
-    kept = saved(join_near_duplicates(documents).where("kept").groupBy("row_hash").agg(F.count("*").alias("times")), "kept-rows")
+    found = saved(join_near_duplicates(documents).groupBy("row_hash").agg(F.first("kept").alias("kept"), F.count("*").alias("times")),
+                  "found-rows").withColumnRenamed("row_hash", "\x01")
     hashed = documents.withColumn("\x01", F.xxhash64("doc_id", "text"))
+    # Most documents stay and come once. They need no join, so their texts aren't shuffled.
+    marked = with_marks(hashed, "\x01", found.where("NOT kept OR times > 1"), "\x02")
 
     def chosen(some: DataFrame) -> DataFrame:
-        return hashed.join(some.select(F.col("row_hash").alias("\x01")), "\x01", "left_semi")
+        return marked.where(F.col("\x02")).join(some.select(F.col("\x01").alias("\x03")), F.col("\x01") == F.col("\x03"), "left_semi")
 
-    out = chosen(kept.where("times = 1"))
-    repeated = kept.where("times > 1")
+    out = marked.where(~F.col("\x02")).unionAll(chosen(found.where("kept AND times = 1")))
+    repeated = found.where("kept AND times > 1")
     if not repeated.isEmpty():
         out = out.unionAll(chosen(repeated).dropDuplicates(["\x01"]))
-    return out.drop("\x01")
+    return out.drop("\x01", "\x02")
